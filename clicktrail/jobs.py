@@ -13,9 +13,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import approx, checks, insights, marts, quality, staging, timeline
+from clicktrail.operators import approx, checks, ingest, insights, marts, quality, staging, timeline
+from clicktrail.plans import load
 from clicktrail.plans.models import build_models, stage
 from clicktrail.session import fresh_folder
+from clicktrail.sources import landing
 from clicktrail.sources.logs import read_logs, read_table
 
 # --- staging -------------------------------------------------------------------------
@@ -219,3 +221,59 @@ def approx_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """User profiles with a sketch-based distinct visitor count."""
     return approx.approx_user_profiles(stg_searches(spark, root))
 
+
+
+# --- CSV ingestion -------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "landing_objects")
+
+
+def _normalized_cells(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    return ingest.normalize_null_tokens(landing.read_csv_objects(_landing(spark, root), prefix))
+
+
+def discover_csv_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """CSV objects under a prefix and the raw table each one loads into."""
+    return landing.discover_csv_objects(_landing(spark, root), prefix)
+
+
+def read_csv_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Text cells of the CSV objects: one row per object, data record and header column."""
+    return landing.read_csv_objects(_landing(spark, root), prefix)
+
+
+def normalize_null_tokens(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """CSV cells with missing-value tokens turned into NULL."""
+    return _normalized_cells(spark, root, prefix)
+
+
+def detect_datetime_columns(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Per CSV object and column: whether its first 100 values are datetimes."""
+    detected = ingest.detect_datetime_columns(_normalized_cells(spark, root, prefix))
+    return detected.select("object_key", "column_name", "sampled", "best_matches", "is_datetime")
+
+
+def coerce_datetimes(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Cells of detected datetime columns with their parsed wall-clock time."""
+    cells = _normalized_cells(spark, root, prefix)
+    return ingest.coerce_datetimes(cells, ingest.detect_datetime_columns(cells))
+
+
+def infer_column_types(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Stored type of each column of each CSV object."""
+    cells = _normalized_cells(spark, root, prefix)
+    return ingest.infer_column_types(cells, ingest.detect_datetime_columns(cells))
+
+
+def load_raw_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Load every CSV object into its own raw table in a fresh warehouse folder."""
+    warehouse = fresh_folder(spark, "raw-tables")
+    return load.load_raw_files(spark, _landing(spark, root), warehouse, prefix)
+
+
+def legacy_parity_load(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Load CSV objects with the earlier loader's type and date rules, for parity."""
+    warehouse = fresh_folder(spark, "legacy-raw-tables")
+    return load.load_raw_files(spark, _landing(spark, root), warehouse, prefix, legacy_types=True)
