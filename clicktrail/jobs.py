@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import approx, checks, ingest, insights, marts, quality, staging, timeline
-from clicktrail.plans import load
+from clicktrail.plans import load, refresh
 from clicktrail.plans.models import build_models, stage
 from clicktrail.session import fresh_folder
 from clicktrail.sources import landing
@@ -277,3 +277,12 @@ def legacy_parity_load(spark: SparkSession, root: str, prefix: str = "") -> Data
     """Load CSV objects with the earlier loader's type and date rules, for parity."""
     warehouse = fresh_folder(spark, "legacy-raw-tables")
     return load.load_raw_files(spark, _landing(spark, root), warehouse, prefix, legacy_types=True)
+
+
+# --- warehouse refresh ---------------------------------------------------------------
+
+
+def refresh_models(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all models into a fresh warehouse folder; one row per model with its size."""
+    warehouse = fresh_folder(spark, "warehouse")
+    return refresh.refresh_models(spark, read_logs(spark, root), warehouse).report
