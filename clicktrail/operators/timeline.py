@@ -104,11 +104,13 @@ def sequence_events(
     events: DataFrame,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_split_visits: int = DEFAULT_MAX_SPLIT_VISITS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Number the events of each visit and compute the gap to the previous event.
 
-    ``events`` has ``visit, datetime, event_type, event_id, event_details``.  Returns the
-    same rows with ``sequence_number`` (1..N per visit) and ``time_diff_ms``.
+    ``events`` has ``visit, datetime, event_type, event_id, event_details`` (plus any
+    ``carry`` columns, passed through).  Returns the same rows with ``sequence_number``
+    (1..N per visit) and ``time_diff_ms``.
     """
     ts_us = epoch_micros(F.col("datetime"))
 
@@ -154,6 +156,7 @@ def sequence_events(
         "event_type",
         "event_id",
         "event_details",
+        *carry,
         F.row_number().over(local_window).alias("local_seq"),
         F.lag("datetime").over(local_window).alias("local_prev"),
     )
@@ -193,6 +196,7 @@ def sequence_events(
         "event_id",
         "event_details",
         _gap(seq, F.col("datetime"), previous).alias("time_diff_ms"),
+        *carry,
     )
 
 
