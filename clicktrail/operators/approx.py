@@ -17,8 +17,13 @@ DEFAULT_LG_CONFIG_K = 14
 
 
 def approx_distinct(column: str, lg_config_k: int = DEFAULT_LG_CONFIG_K) -> Column:
-    """Estimated number of distinct non-NULL values of ``column`` as a bigint."""
-    sketch = F.hll_sketch_agg(F.col(column), lg_config_k)
+    """Estimated number of distinct non-NULL values of ``column`` as a bigint.
+
+    The sketch is fed a 64-bit hash of each non-NULL value: the sketch library skips empty
+    strings, but ``''`` is a real value here (an empty user id is a user).
+    """
+    value = F.col(column)
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), lg_config_k)
     return F.hll_sketch_estimate(sketch).cast("bigint")
 
 
