@@ -45,6 +45,7 @@ from clicktrail.sources.landing import (
 )
 
 REPORT_SCHEMA = "table_name string, object_key string, rows bigint, columns bigint"
+STAGED_SCHEMA = "object_key string, header array<string>, records array<array<string>>, table_name string"
 
 
 class TableNameCollision(ValueError):
@@ -78,7 +79,7 @@ def stage_records(
         "header",
         _null_tokens_in_records(F.col("records"), null_tokens).alias("records"),
     ).write.mode("overwrite").partitionBy("table_name").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
 def legacy_column_types(cells: DataFrame, detected: DataFrame) -> DataFrame:
