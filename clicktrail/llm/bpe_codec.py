@@ -199,7 +199,7 @@ def encode_documents(
         ids, decoded = _codec(definition).encode_and_decode(text)
         return list(struct.unpack(f"<{len(ids) // 4}I", ids)), decoded
 
-    return map_texts(documents, id_column, text_column, "doc_id",
+    return map_texts(documents, {"doc_id": id_column}, text_column,
                      "ids array<int>, decoded string", measure)
 
 
@@ -219,5 +219,5 @@ def encoding_digests(
         return (len(ids) // 4, hashlib.sha256(ids).hexdigest(),
                 hashlib.sha256(decoded.encode()).hexdigest())
 
-    return map_texts(documents, id_column, text_column, "doc_id",
+    return map_texts(documents, {"doc_id": id_column}, text_column,
                      "n_tokens long, ids_sha256 string, decoded_sha256 string", measure)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 #: Entries a worker's memory of already encoded words may hold before it starts afresh.
 REMEMBERED_WORDS = 600_000
@@ -17,26 +19,51 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def map_texts(
-    rows: DataFrame, id_column: str, text_column: str, id_name: str, fields: str,
-    measure: Callable[[str], tuple],
+def map_columns(
+    rows: DataFrame, schema: StructType, compute: Callable[..., Iterable[list]],
 ) -> DataFrame:
-    """One output row per input row: its id and what ``measure`` returns for its text.
+    """Rows computed from each Arrow batch of ``rows``.
 
-    Texts travel to the Python workers in Arrow batches whose size Spark bounds in bytes,
-    so a batch of very long texts stays small.
+    ``compute`` takes the columns of a batch as lists and returns the columns of ``schema``,
+    of any length.  Spark bounds a batch in bytes, so very long texts make small batches.
+    Values keep their exact type: missing ids stay missing and large ones lose no digits.
     """
-    names = [field.split()[0] for field in fields.split(",")]
-    source = rows.select(F.col(id_column).alias(id_name), whole_text(text_column).alias("text"))
+    arrow = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = pd.DataFrame([measure(text) for text in batch["text"]], columns=names)
-            out.insert(0, id_name, batch[id_name].array)
-            yield out
+            columns = compute(*[column.to_pylist() for column in batch.columns])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, field.type) for values, field in zip(columns, arrow, strict=True)],
+                schema=arrow,
+            )
+
+    return rows.mapInArrow(run, schema)
+
+
+def with_types_of(rows: DataFrame, columns: list[str], more: str) -> StructType:
+    """A schema: some columns of ``rows``, then the columns that ``more`` lists."""
+    kept = [StructField(name, rows.schema[name].dataType) for name in columns]
+    return StructType([*kept, *StructType.fromDDL(more).fields])
 
-    id_type = source.schema[id_name].dataType.simpleString()
-    return source.mapInPandas(run, f"{id_name} {id_type}, {fields}")
+
+def map_texts(
+    rows: DataFrame, keep: dict[str, str], text_column: str, fields: str,
+    measure: Callable[[str], tuple],
+) -> DataFrame:
+    """One output row per input row: the columns of ``keep`` (new name: column), then what
+    ``measure`` returns for the text."""
+    source = rows.select(
+        *[F.col(column).alias(name) for name, column in keep.items()],
+        whole_text(text_column).alias("text"),
+    )
+    width = len(StructType.fromDDL(fields).fields)
+
+    def compute(*columns: list) -> list[list]:
+        measured = [measure(text) for text in columns[-1]]
+        return [*columns[:-1], *([row[i] for row in measured] for i in range(width))]
+
+    return map_columns(source, with_types_of(source, list(keep), fields), compute)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

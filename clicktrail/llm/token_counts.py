@@ -120,5 +120,5 @@ def count_tokens(
         tokens = _counter(model).count(text)
         return len(text.encode()), tokens, tokens > limit
 
-    return map_texts(documents, id_column, text_column, "doc_id",
+    return map_texts(documents, {"doc_id": id_column}, text_column,
                      "n_bytes long, n_tokens long, over_limit boolean", measure)
