@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktrail.llm.rows import Remembered, map_columns, whole_text
+from clicktrail.llm.rows import Remembered, map_columns, portions, whole_text
 from clicktrail.session import checkpoint_root
 
 SHINGLE = 5
@@ -35,6 +35,9 @@ FEATURES = 2**17
 #: How much more a shingle of one document weighs than one that all documents have.
 RARITY = 0.25
 
+#: Characters of text that are sampled at once, about.
+PORTION = 2_000_000
+
 Frequencies = tuple[np.ndarray, int]
 WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -233,7 +236,10 @@ def near_duplicate_groups(
     # Each copy draws the same samples; the first aggregation leaves one row for each text.
     keys = map_columns(
         rows.select("node", "text"), StructType.fromDDL("node string, keys array<long>"),
-        lambda node, text: [node, band_keys(text, _value(shared))],
+        lambda node, text: [node, [
+            keys for part in portions([len(t) for t in text], PORTION)
+            for keys in band_keys(text[part], _value(shared))
+        ]],
     )
     members = (
         keys.groupBy("node").agg(F.first("keys").alias("keys"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.rows import map_columns, whole_text, with_types_of
+from clicktrail.llm.rows import map_columns, portions, whole_text, with_types_of
 from clicktrail.session import checkpoint_root
 
 #: Bytes of the shortest string that is removed.
@@ -32,6 +32,8 @@ LENGTH = 100
 ANCHOR = 24
 #: Bytes of segments that one transform holds, about.
 CHUNK = 1_500_000
+#: Bytes of text that are cut into segments at once, about.
+PORTION = 2_000_000
 LAST = np.iinfo(np.int64).max
 PLACE_BITS = 31
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -162,14 +164,17 @@ def runs(offsets: list[int]) -> list[tuple[int, int]]:
 def _segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "copy", "start", "windows", "anchor", "content"]
     for batch in batches:
-        texts = [text.encode() for text in batch.column(2).to_pylist()]
-        ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
-        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-        ends = np.cumsum([len(text) for text in texts])
-        text, begins, windows, anchor, content = segments(data, ends)
-        start = begins - np.concatenate([[0], ends[:-1]])[text] if len(begins) else begins
-        columns = [ids[text], copies[text], start, windows, anchor, content] if len(begins) else [begins] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+        every = [text.encode() for text in batch.column(2).to_pylist()]
+        every_id, every_copy = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
+        for part in portions([len(text) for text in every], PORTION):
+            texts, ids, copies = every[part], every_id[part], every_copy[part]
+            ends = np.cumsum([len(text) for text in texts])
+            text, begins, windows, anchor, content = segments(
+                np.frombuffer(b"".join(texts), dtype=np.uint8), ends)
+            start = begins - np.concatenate([[0], ends[:-1]])[text]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, pa.int64())
+                 for column in (ids[text], copies[text], start, windows, anchor, content)], names=names)
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

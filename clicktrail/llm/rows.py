@@ -66,6 +66,18 @@ def map_texts(
     return map_columns(source, with_types_of(source, list(keep), fields), compute)
 
 
+def portions(sizes: list[int], most: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to at most ``most``; a larger item is alone."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
+            yield slice(start, i)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One corpus table of the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
