@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.rows import map_columns, portions, whole_text, with_types_of
-from clicktrail.session import checkpoint_root
+from clicktrail.session import fresh_folder
 
 #: Bytes of the shortest string that is removed.
 LENGTH = 100
@@ -206,7 +206,10 @@ def removed_ranges(texts: DataFrame) -> DataFrame:
     found = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(
         _segments_of, "id long, copy long, start long, windows long, anchor long, content long")
     repeated = found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    shared = found.join(repeated, "anchor").checkpoint()
+    # Stored as a table: columns of numbers take far less room there than in a checkpoint.
+    folder = fresh_folder(texts.sparkSession, "segments")
+    found.join(repeated, "anchor").write.parquet(folder)
+    shared = texts.sparkSession.read.parquet(folder)
     place = F.struct("id", "copy", "start")
     contents = shared.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), F.first("windows").alias("windows"))
@@ -246,7 +249,6 @@ def drop_repeated_spans(
     Of different texts with one id, that of the smaller hash comes first; equal rows count as
     one document and have equal results.
     """
-    checkpoint_root(documents.sparkSession)
     text = whole_text(text_column)
     texts = documents.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST))).alias("id"),
