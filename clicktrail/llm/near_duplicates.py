@@ -6,15 +6,15 @@ with the probability of their weighted Jaccard similarity.  Samples are banded;
 agree on a whole band are compared by the exact weighted similarity, and linked texts form a
 group.
 
-Equal texts are one node from the start.  Within a band's bucket only two leaders are compared
-with all others, so a bucket of any size costs rows in proportion to its members; texts that
-match neither leader meet again under new leaders, until a round finds no further link.
+Equal texts are one node from the start.  Within a band's bucket every text is compared with
+one leader, so a bucket of any size costs rows in proportion to its members; texts that a
+leader did not link meet the leaders of their other buckets, until no further link is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktrail.llm.rows import Remembered, map_columns, portions, whole_text
-from clicktrail.session import checkpoint_root
+from clicktrail.session import checkpoint_root, fresh_folder
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
@@ -165,34 +165,53 @@ def _value(shared: Broadcast) -> Frequencies:
     return shared.value
 
 
-def linked(
-    pairs: DataFrame, nodes: DataFrame, rows: DataFrame, frequencies: Broadcast, least: float,
-) -> DataFrame:
-    """The ``pairs (node, leader)`` whose texts are similar enough.
-
-    A node's text is read from the first document that has it (``nodes``: ``node, first_id``),
-    so the copies of a text do not multiply the pairs.
-    """
+def linked(pairs: DataFrame, texts: DataFrame, frequencies: Broadcast, least: float) -> DataFrame:
+    """The ``pairs (node, leader)`` whose texts are similar enough; ``texts`` has ``node, text``."""
 
     def compare(members: list, leaders: list, a: list[str], b: list[str]) -> list[list]:
         kept = [i for i in range(len(members)) if similarity(a[i], b[i], _value(frequencies)) >= least]
         return [[members[i] for i in kept], [leaders[i] for i in kept]]
 
-    def add_text(pairs: DataFrame, node: str, text: str) -> DataFrame:
-        first = nodes.select(F.col("node").alias(node), "first_id")
-        texts = rows.select(F.col("node").alias("same_node"), F.col("doc_id").alias("text_id"), F.col("text").alias(text))
-        named = pairs.join(first, node)
-        return named.join(
-            texts, (F.col(node) == F.col("same_node")) & F.col("first_id").eqNullSafe(F.col("text_id"))
-        ).drop("same_node", "text_id", "first_id")
-
-    with_texts = add_text(add_text(pairs, "node", "text"), "leader", "leader_text")
+    leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
+    with_texts = pairs.join(texts, "node").join(leader_texts, "leader")
     return map_columns(
         with_texts.select("node", "leader", "text", "leader_text"),
         StructType.fromDDL("node string, leader string"), compare,
     ).distinct()
 
 
+def find_links(
+    members: DataFrame, texts: DataFrame, frequencies: Broadcast, least: float,
+) -> DataFrame | None:
+    """Links ``(node, leader)`` that join all similar texts of ``members (node, bucket)``.
+
+    Each round compares every node with one leader, the smallest it has not met among those
+    of its buckets that carry another label.  Linked nodes take over their leader's label, so
+    a large group is settled after a round or two.
+    """
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
+    open_pairs = members.join(leaders, "bucket").where(F.col("node") != F.col("leader")).select(
+        "node", "leader").distinct().checkpoint()
+    links = None
+    while not open_pairs.isEmpty():
+        pairs = open_pairs.groupBy("node").agg(F.min("leader").alias("leader")).checkpoint()
+        found = linked(pairs, texts, frequencies, least).checkpoint()
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        label = links.groupBy("node").agg(F.min("leader").alias("label"))
+        further = label.select(F.col("node").alias("label"), F.col("label").alias("top"))
+        label = label.join(further, "label", "left").select("node", F.coalesce("top", "label").alias("label"))
+        of_leader = label.select(F.col("node").alias("leader"), F.col("label").alias("leader_label"))
+        open_pairs = (
+            open_pairs.join(pairs, ["node", "leader"], "left_anti")
+            .join(label, "node", "left").join(of_leader, "leader", "left")
+            .where(F.coalesce("label", "node") != F.coalesce("leader_label", "leader"))
+            .select("node", "leader").checkpoint()
+        )
+    return links
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of every linked node; a component is named by its smallest node."""
     edges = links.select(F.col("node").alias("a"), F.col("leader").alias("b"))
@@ -245,30 +264,21 @@ def near_duplicate_groups(
         keys.groupBy("node").agg(F.first("keys").alias("keys"))
         .select("node", F.explode("keys").alias("bucket")).checkpoint()
     )
-    links = []
-    while True:
-        leaders = members.groupBy("bucket").agg(
-            F.min("node").alias("low"), F.max("node").alias("high")).where(F.col("low") != F.col("high"))
-        led = members.join(leaders, "bucket")
-        pairs = led.select("node", F.explode(F.array("low", "high")).alias("leader")).where(
-            F.col("node") != F.col("leader")).distinct()
-        found = linked(pairs, nodes, rows, shared, least_similarity).checkpoint()
-        if found.isEmpty():
-            break
-        links.append(found)
-        done = found.select("node", "leader").withColumn("linked", F.lit(True))
-        members = (
-            led.where((F.col("node") != F.col("low")) & (F.col("node") != F.col("high")))
-            .join(done.withColumnRenamed("leader", "low").withColumnRenamed("linked", "to_low"), ["node", "low"], "left")
-            .join(done.withColumnRenamed("leader", "high").withColumnRenamed("linked", "to_high"), ["node", "high"], "left")
-            .where(F.col("to_low").isNull() & F.col("to_high").isNull())
-            .select("node", "bucket").checkpoint()
-        )
-    named = nodes
-    if links:
-        named = nodes.join(components(reduce(DataFrame.union, links)), "node", "left")
-    else:
+    # Texts that share a bucket with another, each read from the first document that has it.
+    crowded = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    members = members.join(crowded, "bucket").select("node", "bucket").checkpoint()
+    wanted = members.select("node").distinct().join(nodes, "node").select(
+        F.col("node").alias("wanted"), "first_id")
+    folder = fresh_folder(spark, "texts")
+    rows.join(
+        wanted, (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    ).select("node", "text").write.parquet(folder)
+    links = find_links(members, spark.read.schema("node string, text string").parquet(folder),
+                       shared, least_similarity)
+    if links is None:
         named = nodes.withColumn("component", F.lit(None).cast("string"))
+    else:
+        named = nodes.join(components(links), "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     groups = named.groupBy("component").agg(
         F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size"))
