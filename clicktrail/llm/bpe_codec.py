@@ -18,6 +18,7 @@ import re
 import struct
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from clicktrail.llm.rows import Remembered, map_texts
@@ -195,9 +196,9 @@ def encode_documents(
     """
     definition = read_definition(tokenizer_path)
 
-    def measure(text: str) -> tuple[list[int], str]:
+    def measure(text: str) -> tuple[np.ndarray, str]:
         ids, decoded = _codec(definition).encode_and_decode(text)
-        return list(struct.unpack(f"<{len(ids) // 4}I", ids)), decoded
+        return np.frombuffer(ids, dtype="<i4"), decoded
 
     return map_texts(documents, {"doc_id": id_column}, text_column,
                      "ids array<int>, decoded string", measure)

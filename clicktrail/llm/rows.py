@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 #: Entries a worker's memory of already encoded words may hold before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
+#: Bytes of a batch that are turned into Python values at once, about.
+PORTION_BYTES = 4_000_000
 
 
 def whole_text(column: str) -> Column:
@@ -31,7 +33,7 @@ def map_columns(
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_parts(whole)):
             columns = compute(*[column.to_pylist() for column in batch.columns])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, field.type) for values, field in zip(columns, arrow, strict=True)],
@@ -41,6 +43,13 @@ def map_columns(
     return rows.mapInArrow(run, schema)
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``PORTION_BYTES``; Python values take far more room."""
+    rows = max(1, batch.num_rows * PORTION_BYTES // max(batch.nbytes, 1))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def with_types_of(rows: DataFrame, columns: list[str], more: str) -> StructType:
     """A schema: some columns of ``rows``, then the columns that ``more`` lists."""
     kept = [StructField(name, rows.schema[name].dataType) for name in columns]
