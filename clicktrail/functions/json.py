@@ -18,13 +18,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def _looks_like_object(payload: Column) -> Column:
-    return F.ltrim(payload).startswith("{")
+    return payload.rlike(r"^[ \t\r\n]*\{")
+
+
+def _only_value(payload: Column, kind: DataType) -> Column:
+    """The payload parsed as ``kind``, or NULL if anything but white space follows it.
+
+    Spark's reader stops after the first value; as the only element of an array, a value
+    with text behind it does not parse.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(kind), STRICT_JSON)
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def json_text_fields(payload: Column | str, keys: list[str]) -> dict[str, Column]:
@@ -34,7 +44,7 @@ def json_text_fields(payload: Column | str, keys: list[str]) -> dict[str, Column
     """
     col = F.col(payload) if isinstance(payload, str) else payload
     schema = StructType([StructField(k, StringType(), True) for k in keys])
-    parsed = F.from_json(col, schema, STRICT_JSON)
+    parsed = _only_value(col, schema)
     is_object = _looks_like_object(col)
     out = {}
     for key in keys:
@@ -49,5 +59,5 @@ def json_object_entries(payload: Column | str) -> Column:
     JSON ``null`` values map to NULL; nested values keep their compact JSON text.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(col, MapType(StringType(), StringType()), STRICT_JSON)
+    parsed = _only_value(col, MapType(StringType(), StringType()))
     return F.when(_looks_like_object(col), parsed)

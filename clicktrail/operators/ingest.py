@@ -101,7 +101,7 @@ def parse_wall_clock(value: Column) -> Column:
         iso, rf"^({d}{{4}})/({d}{{2}})/({d}{{2}}) ({d}{{2}}:{d}{{2}}:{d}{{2}})$", "$1-$2-$3 $4"
     )
     iso = F.regexp_replace(iso, rf"(\.{d}{{3}}){d}+$", "$1")
-    well_formed = iso.rlike(rf"^{d}{{4}}-{d}{{2}}-{d}{{2}}( {d}{{2}}:{d}{{2}}:{d}{{2}}(\.{d}{{1,3}})?)?$")
+    well_formed = iso.rlike(rf"^{d}{{4}}-{d}{{2}}-{d}{{2}}( {d}{{2}}:{d}{{2}}:{d}{{2}}(\.{d}{{1,3}})?)?\z")
     return F.when(well_formed, iso.try_cast("timestamp_ntz"))
 
 
@@ -121,9 +121,9 @@ def coerce_datetimes(cells: DataFrame, detected: DataFrame) -> DataFrame:
     )
 
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_BOOLEAN = r"^(?i)(true|false)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_BOOLEAN = r"^(?i)(true|false)\z"
 
 
 def infer_column_types(cells: DataFrame, detected: DataFrame) -> DataFrame:

@@ -58,23 +58,19 @@ ACTIVITY_COLUMNS = [
 def left_join_skipping_null_keys(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str
 ) -> DataFrame:
-    """``left LEFT JOIN right ON left_key = right_key`` with NULL keys kept out of the shuffle.
+    """``left LEFT JOIN right ON left_key = right_key`` with NULL keys spread over all tasks.
 
-    Rows whose key is NULL cannot match, so they bypass the join and get NULL right-hand
-    columns; the right side drops its NULL keys before the exchange.
+    Rows whose key is NULL match nothing, but a shuffle on the key alone would send them all
+    to one task.  A second join column, 0 for every real key, deals them out.
     """
     right_cols = [c for c in right.columns if c != right_key]
-    keyed = left.where(F.col(left_key).isNotNull())
-    unkeyed = left.where(F.col(left_key).isNull()).select(
-        *left.columns,
-        *(F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols),
-    )
-    matched = keyed.join(
-        right.where(F.col(right_key).isNotNull()),
-        F.col(left_key) == F.col(right_key),
-        "left",
+    spread = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(left.columns[0]), F.lit(1024)))
+    dealt = left.withColumn("_spread", F.coalesce(spread, F.lit(0).cast("bigint")))
+    keyed = right.where(F.col(right_key).isNotNull()).withColumn(
+        "_zero", F.pmod(F.xxhash64(right_key), F.lit(1)))
+    return dealt.join(
+        keyed, (F.col(left_key) == F.col(right_key)) & (F.col("_spread") == F.col("_zero")), "left"
     ).select(*left.columns, *right_cols)
-    return matched.unionByName(unkeyed)
 
 
 def int_search_sessions(

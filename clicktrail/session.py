@@ -8,6 +8,7 @@ from ``spark-submit --conf``.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -56,6 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that all executors share: on a cluster "
+                "each machine would write to a folder of its own"
+            )
         configured = tempfile.mkdtemp(prefix="clicktrail-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():

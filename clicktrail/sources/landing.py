@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -59,19 +60,31 @@ def colliding_table_names(discovered: DataFrame) -> DataFrame:
     )
 
 
+LONE_RETURN = re.compile(r"\r(?!\n)")
+
+
 def _split_records(body: str | None) -> list[list[str]] | None:
+    """Records of one body; cells may have any length, and a lone carriage return is data."""
     if body is None:
         return None
-    reader = csv.reader(io.StringIO(body, newline=""))
-    return [record for record in reader if record]
+    csv.field_size_limit(2**31 - 1)
+    if not LONE_RETURN.search(body):
+        return [record for record in csv.reader(io.StringIO(body, newline="")) if record]
+    stand_in = next(chr(c) for c in range(0xE000, 0xF8FF) if chr(c) not in body)
+    reader = csv.reader(io.StringIO(LONE_RETURN.sub(stand_in, body), newline=""))
+    return [[cell.replace(stand_in, "\r") for cell in record] for record in reader if record]
 
 
 @F.pandas_udf(ArrayType(ArrayType(StringType())))
-def split_csv_records(bodies: pd.Series) -> pd.Series:
-    """Records of each CSV body (header first); empty lines are skipped."""
+def _records_of(bodies: pd.Series) -> pd.Series:
     return bodies.map(_split_records)
 
 
+#: Records of each CSV body (header first); empty lines are skipped.  Marked so that Spark
+#: never evaluates it twice for one body.
+split_csv_records = _records_of.asNondeterministic()
+
+
 def parse_csv_objects(objects: DataFrame) -> DataFrame:
     """One row per object: ``object_key``, ``header`` and ``records`` (data records)."""
     parsed = objects.select("object_key", split_csv_records("body").alias("all_records"))
