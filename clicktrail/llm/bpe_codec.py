@@ -33,6 +33,8 @@ PLAIN_RULES = {
     "normalizer": ["NFC", "Replace", "Lowercase"],
     "split": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
 }
+#: Words and pieces whose ids a worker remembers, at most; encoding them anew is the main cost.
+KNOWN_WORDS = 700_000
 #: Added to the last character of a word, whose symbol differs from that inside a word.
 LAST = 0x1000
 
@@ -91,8 +93,8 @@ class BytePairCodec:
             chr(c): self._split(chr(c))[0][0] for c in range(0xDF, 0x100) if chr(c).islower()
         }
         self._borders = Remembered(lambda border: self._may_follow(*border))
-        self._pieces = Remembered(self.encode_piece)
-        self._words = Remembered(self._encode_word)
+        self._pieces = Remembered(self.encode_piece, KNOWN_WORDS)
+        self._words = Remembered(self._encode_word, KNOWN_WORDS)
 
     @staticmethod
     def _with_last(piece: str) -> str:
