@@ -230,8 +230,8 @@ def _landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_objects")
 
 
-def _normalized_cells(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    return ingest.normalize_null_tokens(landing.read_csv_objects(_landing(spark, root), prefix))
+def _normalized_cells(spark: SparkSession, root: str, prefix: str = "", with_header: bool = False) -> DataFrame:
+    return ingest.normalize_null_tokens(landing.read_csv_objects(_landing(spark, root), prefix, with_header))
 
 
 def discover_csv_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -263,7 +263,7 @@ def coerce_datetimes(spark: SparkSession, root: str, prefix: str = "") -> DataFr
 
 def infer_column_types(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Stored type of each column of each CSV object."""
-    cells = _normalized_cells(spark, root, prefix)
+    cells = _normalized_cells(spark, root, prefix, with_header=True)
     return ingest.infer_column_types(cells, ingest.detect_datetime_columns(cells))
 
 

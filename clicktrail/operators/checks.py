@@ -1,16 +1,17 @@
 """Column rules on built models: not NULL, unique and accepted values.
 
 Each rule has a detail form that returns the offending rows or values, and all declared
-rules can be evaluated together into one report (``run_checks``).  In the report every
-rule of a model is computed from one scan of that model: the not-NULL and accepted-value
-rules are conditional counts in a single global aggregate, and each uniqueness rule is a
-grouped count whose repeats are then counted.  Failures are reported, never raised, so a
-build can decide for itself what a failed rule means.
+rules can be evaluated together into one report (``run_checks``).  The report reads each
+model once: a uniqueness rule groups the model by its column, and the model's NULLs are
+counted within the same groups.  Only a model with several uniqueness rules, or with one
+beside accepted values, is read again for the further ones.  Failures are reported, never
+raised, so a build can decide for itself what a failed rule means.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,39 +74,48 @@ DECLARED_RULES: tuple[Rule, ...] = (
 )
 
 
-def _report_row(rule: Rule, failures) -> list:
-    return [
-        F.lit(rule.model).alias("model"),
-        F.lit(rule.column).alias("column"),
-        F.lit(rule.rule).alias("rule"),
-        failures.cast("bigint").alias("failures"),
-    ]
+def _failures(model: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One row with the failures of each rule as ``r0, r1, ...``, from one pass over ``model``.
+
+    A uniqueness rule may only stand beside not-NULL rules.
+    """
+    unique = next((r.column for r in rules if r.rule == "unique"), None)
+    if unique is None:
+        return model.agg(*(
+            (F.count_if(F.col(r.column).isNull()) if r.rule == "not_null" else F.count_distinct(
+                F.when(~F.col(r.column).isin(*r.values), F.col(r.column).cast("string")))).alias(f"r{i}")
+            for i, r in enumerate(rules)
+        ))
+    nulls = {i: F.count_if(F.col(r.column).isNull()) for i, r in enumerate(rules) if r.rule == "not_null"}
+    groups = model.groupBy(F.col(unique).cast("string").alias("value")).agg(
+        F.count(F.lit(1)).alias("n"), *(count.alias(f"r{i}") for i, count in nulls.items()))
+    repeated = F.count_if(F.col("value").isNotNull() & (F.col("n") > 1))
+    return groups.agg(*(
+        (F.coalesce(F.sum(f"r{i}"), F.lit(0)) if i in nulls else repeated).alias(f"r{i}") for i in range(len(rules))
+    ))
+
+
+def _passes(rules: list[Rule]) -> list[list[Rule]]:
+    """The rules of one model in groups that one pass each can evaluate."""
+    unique = [[r] for r in rules if r.rule == "unique"]
+    accepted = [r for r in rules if r.rule == "accepted_values"]
+    passes = [*unique, accepted] if accepted or not unique else unique
+    passes[0] = passes[0] + [r for r in rules if r.rule == "not_null"]
+    return passes
 
 
 def run_checks(models: dict[str, DataFrame], rules: tuple[Rule, ...] = DECLARED_RULES) -> DataFrame:
     """Evaluate ``rules`` on ``models`` and return one report row per rule."""
-    parts: list[DataFrame] = []
     by_model: dict[str, list[Rule]] = {}
     for rule in rules:
         by_model.setdefault(rule.model, []).append(rule)
-    for model_name, model_rules in by_model.items():
-        model = models[model_name]
-        row_rules = [r for r in model_rules if r.rule == "not_null"]
-        if row_rules:
-            counts = model.agg(
-                *(F.count_if(F.col(r.column).isNull()).alias(f"r{i}") for i, r in enumerate(row_rules))
-            )
-            for i, rule in enumerate(row_rules):
-                parts.append(counts.select(*_report_row(rule, F.col(f"r{i}"))))
-        for rule in model_rules:
-            if rule.rule == "unique":
-                failing = check_unique(model, rule.column)
-            elif rule.rule == "accepted_values":
-                failing = check_accepted_values(model, rule.column, list(rule.values))
-            else:
-                continue
-            parts.append(failing.agg(*_report_row(rule, F.count(F.lit(1)))))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
+    parts = [
+        _failures(models[name], group).select(F.inline(F.array(*(
+            F.struct(
+                F.lit(r.model).alias("model"), F.lit(r.column).alias("column"), F.lit(r.rule).alias("rule"),
+                F.col(f"r{i}").cast("bigint").alias("failures"))
+            for i, r in enumerate(group)
+        ))))
+        for name, model_rules in by_model.items() for group in _passes(model_rules)
+    ]
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)

@@ -32,10 +32,6 @@ DETECTION_THRESHOLD = 0.8
 _COLUMN_KEY = ["object_key", "column_position"]
 
 
-def _ascii_digits(pattern: str) -> str:
-    return pattern.replace(r"\d", "[0-9]")
-
-
 def normalize_null_tokens(cells: DataFrame, tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Cells whose value equals a token exactly become NULL; the rest is unchanged."""
     value = F.col("value")
@@ -60,7 +56,7 @@ def detect_datetime_columns(
         .where(F.col("nth") <= sample)
     )
     per_shape = [
-        F.count_if(F.col("value").rlike(_ascii_digits(shape))).alias(f"shape{i}")
+        F.count_if(F.col("value").rlike(shape)).alias(f"shape{i}")
         for i, shape in enumerate(DATETIME_SHAPES)
     ]
     profile = sampled.groupBy(*_COLUMN_KEY).agg(
@@ -82,7 +78,7 @@ def detect_datetime_columns(
 def parse_wall_clock(value: Column) -> Column:
     """Zone-free timestamp written in ``value``, truncated to milliseconds, or NULL.
 
-    Accepted: ``yyyy-MM-dd HH:mm:ss`` with optional fraction, ``yyyy-MM-ddTHH:mm:ss``,
+    Accepted: ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss`` with optional fraction,
     ``MM/dd/yyyy HH:mm:ss``, ``yyyy/MM/dd HH:mm:ss``, ``yyyy-MM-dd`` and ``MM/dd/yyyy``.
     A trailing ``Z`` or offset is dropped without shifting the time; a bare date is
     midnight.  Each form is rewritten to ISO text and cast; impossible dates give NULL.
@@ -92,7 +88,7 @@ def parse_wall_clock(value: Column) -> Column:
         value, rf"^(.*{d}{{2}}:{d}{{2}}:{d}{{2}}(?:\.{d}+)?)(?:Z|[+-]{d}{{2}}(?::?{d}{{2}})?)$", "$1"
     )
     iso = F.regexp_replace(
-        no_zone, rf"^({d}{{4}}-{d}{{2}}-{d}{{2}})T({d}{{2}}:{d}{{2}}:{d}{{2}})$", "$1 $2"
+        no_zone, rf"^({d}{{4}}-{d}{{2}}-{d}{{2}})T({d}{{2}}:{d}{{2}}:{d}{{2}}(?:\.{d}+)?)$", "$1 $2"
     )
     iso = F.regexp_replace(
         iso, rf"^({d}{{2}})/({d}{{2}})/({d}{{4}})( {d}{{2}}:{d}{{2}}:{d}{{2}})?$", "$3-$1-$2$4"
@@ -132,7 +128,8 @@ def infer_column_types(cells: DataFrame, detected: DataFrame) -> DataFrame:
     ``timestamp`` when detected as datetimes; otherwise the narrowest of ``bigint``
     (sign and digits within 64 bits), ``double`` (decimal number, optional exponent),
     ``boolean`` (true/false in any case) and ``string`` that fits every non-null value.
-    A column without values is ``string``.  One grouped aggregate of conditional counts.
+    A column without values is ``string``; to type objects without data records as well,
+    read their cells ``with_header``.  One grouped aggregate of conditional counts.
     """
     value = F.col("value")
     present = value.isNotNull()

@@ -3,7 +3,7 @@
 Steps:
 
 1. List the CSV objects under the prefix and their table names; if two objects map to
-   one table name, fail before anything is written.
+   one table name, or an object has none, fail before any table is written.
 2. Parse every body once (one Spark pass, objects spread over tasks), apply the
    missing-value tokens, and store the records under the checkpoint root, partitioned by
    table name.  This cuts the lineage: the per-table writes below read their own
@@ -52,6 +52,10 @@ class TableNameCollision(ValueError):
     """Two CSV objects would load into the same table."""
 
 
+class MissingTableName(ValueError):
+    """The key of a CSV object leaves no table name, as in ``folder/.csv``."""
+
+
 @dataclass(frozen=True)
 class ColumnPlan:
     position: int
@@ -59,6 +63,33 @@ class ColumnPlan:
     type: str
 
 
+def distinct_names(header: list[str]) -> list[str]:
+    """Column names that differ in more than letter case: a repeated ``id`` becomes ``id.1``."""
+    in_header, used, names = {name.lower() for name in header}, set(), []
+    for name in header:
+        new, repeat = name, 0
+        while new.lower() in used or (repeat and new.lower() in in_header):
+            repeat += 1
+            new = f"{name}.{repeat}"
+        used.add(new.lower())
+        names.append(new)
+    return names
+
+
+def check_table_names(spark: SparkSession, discovered: DataFrame) -> None:
+    """Raise an error unless every discovered object has a table name of its own."""
+    unnamed = discovered.where(F.col("table_name") == "").first()
+    if unnamed:
+        raise MissingTableName(f"no table name is left of the object key {unnamed.path!r}")
+    collisions = colliding_table_names(discovered)
+    example = collisions.first()
+    if example:
+        listed = fresh_folder(spark, "table-name-collisions")
+        collisions.write.parquet(listed)
+        raise TableNameCollision(
+            f"several CSV objects load into one table, {example.table_name!r} for one; all such names are in {listed}")
+
+
 def _null_tokens_in_records(records, tokens):
     return F.transform(
         records,
@@ -93,7 +124,7 @@ def legacy_column_types(cells: DataFrame, detected: DataFrame) -> DataFrame:
     present = value.isNotNull()
     stats = cells.groupBy("object_key", "column_position").agg(
         F.first("column_name").alias("column_name"),
-        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("record_number") > 0).alias("cells"),
         F.count_if(present).alias("values"),
         F.count_if(present & value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()).alias("ints"),
         F.count_if(present & value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")).alias("decimals"),
@@ -151,7 +182,7 @@ def _column_expr(plan: ColumnPlan, legacy_form: str | None, legacy: bool):
     else:
         value = typed_value(cell, plan.type)
     spark_type = {"timestamp": "timestamp_ntz"}.get(plan.type, plan.type)
-    return value.cast(spark_type).alias(plan.name)
+    return value.cast(spark_type)
 
 
 def load_raw_files(
@@ -165,24 +196,24 @@ def load_raw_files(
 ) -> DataFrame:
     """Load each CSV object under ``prefix`` into ``<warehouse>/<table_name>``.
 
-    Returns one row per loaded object: ``table_name, object_key, rows, columns``.
-    Raises ``TableNameCollision`` before writing if two objects share a table name.
+    Returns one row per loaded object: ``table_name, object_key, rows, columns``.  An object
+    with a header only gives an empty table; one without a header has no columns and is not
+    loaded.  Column names that repeat, letter case aside, get a number.
+    Raises ``TableNameCollision`` before writing if two objects share a table name, and
+    ``MissingTableName`` if one has none.
     """
-    collisions = colliding_table_names(discover_csv_objects(landing, prefix)).take(5)
-    if collisions:
-        names = ", ".join(r.table_name for r in collisions)
-        raise TableNameCollision(f"several CSV objects load into the same table: {names}")
+    check_table_names(spark, discover_csv_objects(landing, prefix))
 
     staged_path = fresh_folder(spark, "csv-records")
     staged = stage_records(spark, csv_objects(landing, prefix), staged_path, null_tokens)
-    cells = cells_of(staged)
+    cells = cells_of(staged, with_header=True)
     detected = detect_datetime_columns(cells)
     types = legacy_column_types(cells, detected) if legacy_types else infer_column_types(cells, detected)
     plan_rows = types.collect()
     forms = _first_forms(cells, plan_rows) if legacy_types else {}
     sizes = {
         r.object_key: (r.table_name, r.rows, r.columns)
-        for r in staged.select(
+        for r in staged.where(F.size("header") > 0).select(
             "object_key",
             "table_name",
             F.size("records").cast("bigint").alias("rows"),
@@ -195,15 +226,15 @@ def load_raw_files(
 
     def write_one(object_key: str) -> tuple[str, str, int, int]:
         table_name, rows, columns = sizes[object_key]
-        columns_plan = sorted(plans.get(object_key, []), key=lambda p: p.position)
-        if columns_plan:
-            records = staged.where(
-                (F.col("table_name") == table_name) & (F.col("object_key") == object_key)
-            ).select(F.explode("records").alias("record"))
-            table = records.select(
-                *(_column_expr(p, forms.get((object_key, p.position)), legacy_types) for p in columns_plan)
-            )
-            table.write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/{table_name}")
+        columns_plan = sorted(plans[object_key], key=lambda p: p.position)
+        records = staged.where(
+            (F.col("table_name") == table_name) & (F.col("object_key") == object_key)
+        ).select(F.explode("records").alias("record"))
+        table = records.select(*(
+            _column_expr(p, forms.get((object_key, p.position)), legacy_types).alias(name)
+            for p, name in zip(columns_plan, distinct_names([p.name for p in columns_plan]), strict=True)
+        ))
+        table.write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/{table_name}")
         return table_name, object_key, rows, columns
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

@@ -98,17 +98,22 @@ def parse_csv_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def cells_of(parsed: DataFrame) -> DataFrame:
+def cells_of(parsed: DataFrame, with_header: bool = False) -> DataFrame:
     """Long form of parsed objects: one row per object, data record and header column.
 
     A record shorter than the header gives NULL cells; cells beyond the header are dropped.
+    ``with_header`` adds a record 0 of NULL cells to each object, so that columns of objects
+    without data records appear too.
     """
+    records, first = F.col("records"), 1
+    if with_header:
+        records, first = F.concat(F.array(F.array().cast("array<string>")), records), 0
     records = parsed.select(
-        "object_key", "header", F.posexplode("records").alias("record_index", "cells")
+        "object_key", "header", F.posexplode(records).alias("record_index", "cells")
     )
     return records.select(
         "object_key",
-        (F.col("record_index") + 1).cast("bigint").alias("record_number"),
+        (F.col("record_index") + first).cast("bigint").alias("record_number"),
         F.posexplode("header").alias("column_index", "column_name"),
         "cells",
     ).select(
@@ -120,9 +125,9 @@ def cells_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_objects(landing: DataFrame, prefix: str = "") -> DataFrame:
+def read_csv_objects(landing: DataFrame, prefix: str = "", with_header: bool = False) -> DataFrame:
     """Cells of every CSV object under ``prefix``, as text; nothing is typed or nulled."""
-    return cells_of(parse_csv_objects(csv_objects(landing, prefix)))
+    return cells_of(parse_csv_objects(csv_objects(landing, prefix)), with_header)
 
 
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:

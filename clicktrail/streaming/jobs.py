@@ -150,12 +150,12 @@ def _load_batch(spark: SparkSession, objects: DataFrame, warehouse: str, report:
     except AnalysisException:
         earlier = spark.createDataFrame([], "taken string")
     candidates = named.join(earlier, F.col("table_name") == F.col("taken"), "left_anti")
-    loadable = candidates.where("first_in_batch").select("object_key", "last_modified", "size_bytes", "body")
+    loadable = candidates.where("first_in_batch AND table_name <> ''").select("object_key", "last_modified", "size_bytes", "body")
     loaded = load_raw_files(spark, loadable, warehouse, prefix).withColumn("status", F.lit("loaded"))
     colliding = named.join(loadable.select("object_key"), "object_key", "left_anti").select(
         "table_name", "object_key",
         F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("columns"),
-        F.lit("collision").alias("status"),
+        F.when(F.col("table_name") == "", "unnamed").otherwise("collision").alias("status"),
     )
     outcome = loaded.select(*LOAD_REPORT_COLUMNS).unionByName(colliding).withColumn(
         "batch_id", F.lit(batch_id).cast("bigint")

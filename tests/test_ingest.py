@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators import ingest
-from clicktrail.plans.load import TableNameCollision, load_raw_files
+from clicktrail.plans.load import MissingTableName, TableNameCollision, load_raw_files
 from clicktrail.session import fresh_folder
 from clicktrail.sources import landing
 from clicktrail.sources.logs import read_table
@@ -101,7 +101,7 @@ def test_datetime_detection(spark, values, expected):
 def test_coercion_forms_and_failures(spark):
     values = ["2019-10-01T04:00:17+02:00", "2019-10-01 04:00:17.123456", "10/01/2019 04:00:17",
               "2019/10/01 04:00:17", "2019-10-01", "10/01/2019", "2019-13-45", "TBD", "2025",
-              "2019-10-01T04:00:17Z"]
+              "2019-10-01T04:00:17Z", "2019-10-01T04:00:17.123Z"]
     frame = spark.createDataFrame([(v,) for v in values], "value string")
     got = {r.value: r.parsed for r in frame.select("value", ingest.parse_wall_clock(F.col("value")).alias("parsed")).collect()}
     assert got == {
@@ -113,6 +113,7 @@ def test_coercion_forms_and_failures(spark):
         "10/01/2019": dt.datetime(2019, 10, 1),
         "2019-13-45": None, "TBD": None, "2025": None,
         "2019-10-01T04:00:17Z": dt.datetime(2019, 10, 1, 4, 0, 17),
+        "2019-10-01T04:00:17.123Z": dt.datetime(2019, 10, 1, 4, 0, 17, 123000),
     }
 
 
@@ -159,6 +160,30 @@ def test_colliding_names_fail_before_writing(spark):
     assert not os.path.exists(warehouse)
 
 
+def test_header_only_objects_replace_the_table(spark):
+    warehouse = fresh_folder(spark, "test-warehouse")
+    load_raw_files(spark, objects(spark, ("t.csv", "old\n1\n")), warehouse)
+    report = load_raw_files(spark, objects(spark, ("t.csv", "a,b\n"), ("none.csv", "")), warehouse)
+    assert [tuple(r) for r in report.collect()] == [("t", "t.csv", 0, 2)]
+    table = spark.read.parquet(f"{warehouse}/t")
+    assert table.dtypes == [("a", "string"), ("b", "string")] and table.count() == 0
+
+
+def test_repeated_header_names_get_a_number(spark):
+    warehouse = fresh_folder(spark, "test-warehouse")
+    load_raw_files(spark, objects(spark, ("t.csv", "id,ID,id.1,id\n1,x,2.5,true\n")), warehouse)
+    table = spark.read.parquet(f"{warehouse}/t")
+    assert table.columns == ["id", "ID.2", "id.1", "id.3"]
+    assert [tuple(r) for r in table.collect()] == [(1, "x", 2.5, True)]
+
+
+def test_an_object_without_a_table_name_fails_before_writing(spark):
+    warehouse = fresh_folder(spark, "test-warehouse")
+    with pytest.raises(MissingTableName):
+        load_raw_files(spark, objects(spark, ("a.csv", "x\n1"), ("x/.csv", "x\n2")), warehouse)
+    assert not os.path.exists(warehouse)
+
+
 def test_legacy_types_follow_the_earlier_loader(spark):
     warehouse = fresh_folder(spark, "test-warehouse")
     iso_rows = [f"{i},True,2019-10-0{i} 10:00:00" for i in range(1, 10)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from clicktrail import jobs
+from clicktrail.operators import checks
 
 
 def plan_of(df) -> str:
@@ -32,6 +33,23 @@ def test_period_totals_window_runs_on_grouped_rows(spark, sf001):
     assert len(single) >= 2 and "HashAggregate" in single[1]
 
 
+def test_data_checks_read_each_model_once(spark):
+    tables = {
+        name: spark.createDataFrame([("a", "x"), ("a", None), (None, "y")], "k string, v string")
+        for name in ("one", "two")
+    }
+    rules = (
+        checks.Rule("one", "k", "not_null"), checks.Rule("one", "k", "unique"), checks.Rule("one", "v", "not_null"),
+        checks.Rule("two", "k", "not_null"), checks.Rule("two", "v", "accepted_values", ("x",)),
+    )
+    report = checks.run_checks(tables, rules)
+    assert plan_of(report).count("Scan ExistingRDD") == 2
+    assert sorted(tuple(r)[:4] for r in report.collect()) == [
+        ("one", "k", "not_null", 1), ("one", "k", "unique", 1), ("one", "v", "not_null", 1),
+        ("two", "k", "not_null", 1), ("two", "v", "accepted_values", 1),
+    ]
+
+
 def test_staging_filters_reach_the_scan(spark, sf001):
     plan = plan_of(jobs.stg_clicks(spark, sf001))
     assert re.search(r"PushedFilters: \[IsNotNull\(clickId\), IsNotNull\(datetime\)\]", plan)
