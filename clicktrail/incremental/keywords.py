@@ -4,6 +4,7 @@ A batch is summarised per keyword and combined with the stored summary rows of t
 keywords: occurrences add up and the first and last sighting widen.  Each stored row
 remembers the last batch merged into it, so a rerun of a batch skips the rows it already
 reached (a bucket partition is replaced as a whole, so its rows are all old or all new).
+Batches may come in any order, but one that stopped midway must be finished first.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from clicktrail.incremental.storage import (
     mark_applied,
     read_buckets,
     replace_buckets,
+    start_batch,
     touched_buckets,
 )
 from clicktrail.operators.marts import mart_keywords_summary
@@ -44,6 +46,7 @@ def initialize_keywords_summary(
 ) -> DataFrame:
     """Write the summary of an initial load of raw keyword rows as batch ``batch_id``."""
     _summarised(keywords, batch_id, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    start_batch(spark, path, batch_id, buckets)
     mark_applied(spark, path, batch_id)
     return read_keywords_summary(spark, path)
 
@@ -57,6 +60,7 @@ def merge_keywords_summary(
     """
     if is_applied(spark, path, batch_id):
         return read_keywords_summary(spark, path)
+    start_batch(spark, path, batch_id, buckets)
     batch = _summarised(keywords, batch_id, buckets)
     touched = touched_buckets(batch)
     if touched and not has_buckets(spark, path):
@@ -67,7 +71,7 @@ def merge_keywords_summary(
         merged = old.join(
             new, F.col("old.keyword").eqNullSafe(F.col("new.keyword")), "full_outer"
         )
-        already = F.coalesce(F.col("old.last_batch_id") >= F.lit(batch_id), F.lit(False))
+        already = F.coalesce(F.col("old.last_batch_id") == F.lit(batch_id), F.lit(False))
         has_new = F.col("new.bucket").isNotNull() & ~already
 
         def pick(old_value, merged_value):

@@ -50,6 +50,23 @@ def mark_applied(spark: SparkSession, path: str, batch_id: int) -> None:
     ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(batch_log(path))
 
 
+def start_batch(spark: SparkSession, path: str, batch_id: int, buckets: int) -> None:
+    """Note that a batch is about to change the table, in so many buckets.
+
+    Raises ``ValueError`` if another batch stopped midway, which must be run again first, or
+    if the table has another number of buckets.
+    """
+    note = f"{path.rstrip('/')}/_started"
+    last = spark.read.parquet(note).first() if path_exists(spark, note) else None
+    if last and last.buckets != buckets:
+        raise ValueError(f"the table at {path} has {last.buckets} buckets, not {buckets}")
+    if last and last.batch_id != batch_id and not is_applied(spark, path, last.batch_id):
+        raise ValueError(f"batch {last.batch_id} stopped midway: run it again before batch {batch_id}")
+    spark.range(1).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(buckets).alias("buckets")
+    ).write.mode("overwrite").parquet(note)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -103,7 +103,7 @@ def int_user_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_search_activity(spark: SparkSession, root: str) -> DataFrame:
     """The search fact table."""
-    return build_models(read_logs(spark, root))["mart_search_activity"]
+    return build_models(read_logs(spark, root), "mart_search_activity")["mart_search_activity"]
 
 
 def mart_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -180,14 +180,14 @@ def check_not_null(
     spark: SparkSession, root: str, model: str = "stg_clicks", column: str = "searchId"
 ) -> DataFrame:
     """Rows of a model whose column is NULL."""
-    return checks.check_not_null(build_models(read_logs(spark, root))[model], column)
+    return checks.check_not_null(build_models(read_logs(spark, root), model)[model], column)
 
 
 def check_unique(
     spark: SparkSession, root: str, model: str = "stg_clicks", column: str = "clickId"
 ) -> DataFrame:
     """Values of a model column that occur more than once."""
-    return checks.check_unique(build_models(read_logs(spark, root))[model], column)
+    return checks.check_unique(build_models(read_logs(spark, root), model)[model], column)
 
 
 def check_accepted_values(
@@ -199,7 +199,7 @@ def check_accepted_values(
 ) -> DataFrame:
     """Values of a model column outside an accepted list."""
     return checks.check_accepted_values(
-        build_models(read_logs(spark, root))[model], column, list(values)
+        build_models(read_logs(spark, root), model)[model], column, list(values)
     )
 
 

@@ -6,13 +6,12 @@ ordered by ``datetime, event_type, event_id, event_details`` ascending with NULL
 (strings compare by UTF-8 bytes), so at equal times a click precedes a custom event,
 which precedes a search.
 
-Sequencing is a window over the visit.  A single visit can be enormous (a monitoring bot
-runs one visit through the whole history), and a plain ``partitionBy(visit)`` window would
-sort all of it in one task.  ``sequence_events`` therefore splits *hot* visits into
-consecutive time buckets: each bucket is numbered by its own window task, and a small
-per-bucket table (row count and last time of every bucket, prefix-summed in bucket order)
-shifts the local numbers and supplies the previous time across bucket borders.  The
-result is identical to the single-window answer; only the work is spread.
+A single visit can be enormous (a monitoring bot runs one visit through the whole history,
+much of it within seconds), and a plain window over the visit would sort all of it in one
+task.  ``sequence_events`` therefore cuts the ordered events into ranges of about equal row
+counts, wherever visits or moments begin and end.  Each range numbers its own rows; a small
+table with the row count and last time of every visit in every range shifts these numbers
+and supplies the previous time across borders.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.timestamps import epoch_micros, millis_between
+from clicktrail.functions.timestamps import millis_between
+from clicktrail.session import fresh_folder
 
 TIMELINE_COLUMNS = [
     "visit_id",
@@ -32,15 +32,6 @@ TIMELINE_COLUMNS = [
     "time_diff_ms",
 ]
 
-# Visits with more rows than this are split into time buckets of about this many rows.
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# At most this many of the largest visits are split; their bucket plan is broadcast, so
-# the broadcast holds at most this many small rows.  Larger visits beyond the limit are
-# still sequenced exactly, by the plain window.
-DEFAULT_MAX_SPLIT_VISITS = 10_000
-
-_LAST_BUCKET = 2**62  # bucket of rows without a time; sorts after every timed bucket
-
 
 def event_stream(searches: DataFrame, clicks: DataFrame, custom_events: DataFrame) -> DataFrame:
     """Stack the three logs as ``visit, datetime, event_type, event_id, event_details``.
@@ -100,102 +91,51 @@ def _gap(seq: Column, current: Column, previous: Column) -> Column:
     )
 
 
-def sequence_events(
-    events: DataFrame,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_split_visits: int = DEFAULT_MAX_SPLIT_VISITS,
-    carry: tuple[str, ...] = (),
-) -> DataFrame:
+def sequence_events(events: DataFrame, ranges: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Number the events of each visit and compute the gap to the previous event.
 
     ``events`` has ``visit, datetime, event_type, event_id, event_details`` (plus any
     ``carry`` columns, passed through).  Returns the same rows with ``sequence_number``
     (1..N per visit) and ``time_diff_ms``.
-    """
-    ts_us = epoch_micros(F.col("datetime"))
-
-    # 1. Size and time span of every visit (partial aggregation: one small row per visit).
-    visit_sizes = events.groupBy("visit").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(ts_us).alias("lo"),
-        F.max(ts_us).alias("hi"),
-    )
-    # 2. The largest visits above the threshold get a bucket width such that a bucket
-    #    holds about rows_per_bucket rows.  The limit bounds the broadcast by construction.
-    split_plan = (
-        visit_sizes.where(F.col("n") > F.lit(rows_per_bucket))
-        .orderBy(F.col("n").desc(), F.col("visit"))
-        .limit(max_split_visits)
-        .select(
-            "visit",
-            "lo",
-            F.greatest(
-                F.lit(1).cast("bigint"),
-                (
-                    (F.coalesce(F.col("hi") - F.col("lo"), F.lit(0)) + F.lit(1))
-                    * F.lit(rows_per_bucket)
-                    / F.col("n")
-                ).cast("bigint"),
-            ).alias("width"),
-        )
-    )
-    ts_of_row = epoch_micros(F.col("datetime"))
-    bucketed = events.join(F.broadcast(split_plan), "visit", "left").withColumn(
-        "bucket",
-        F.when(F.col("width").isNull(), F.lit(0).cast("bigint"))
-        .when(F.col("datetime").isNull(), F.lit(_LAST_BUCKET).cast("bigint"))
-        .otherwise(F.floor((ts_of_row - F.col("lo")) / F.col("width")).cast("bigint")),
-    )
-
-    # 3. Local numbering and previous time inside each (visit, bucket).
-    local_window = Window.partitionBy("visit", "bucket").orderBy(*_event_order())
-    local = bucketed.select(
-        "visit",
-        "bucket",
-        "datetime",
-        "event_type",
-        "event_id",
-        "event_details",
-        *carry,
-        F.row_number().over(local_window).alias("local_seq"),
-        F.lag("datetime").over(local_window).alias("local_prev"),
-    )
 
-    # 4. Offsets of the buckets of split visits: rows before the bucket and the time of
-    #    the last row of the previous bucket.  One row per bucket; tiny next to the events.
-    bucket_sizes = (
-        bucketed.where(F.col("width").isNotNull())
-        .groupBy("visit", "bucket")
-        .agg(F.count(F.lit(1)).alias("rows_in_bucket"), F.max("datetime").alias("last_time"))
-    )
-    bucket_order = Window.partitionBy("visit").orderBy("bucket")
-    offsets = bucket_sizes.select(
+    The events are stored by range first: a retried task then finds the borders that its
+    neighbours saw.  ``ranges`` is their number, by default that of shuffle partitions.
+    """
+    spark = events.sparkSession
+    # Equal events may be cut apart too, by the order in which they were read.
+    order = [F.col("visit"), *_event_order(), F.col("read_order")]
+    numbered = events.withColumn("read_order", F.monotonically_increasing_id())
+    cut = numbered.repartitionByRange(ranges, *order) if ranges else numbered.repartitionByRange(*order)
+    folder = fresh_folder(spark, "event-ranges")
+    cut.drop("read_order").withColumn("range", F.spark_partition_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+
+    in_range = Window.partitionBy("range", "visit").orderBy(*_event_order())
+    local = stored.withColumn("local_number", F.row_number().over(in_range)).withColumn(
+        "local_previous", F.lag("datetime").over(in_range))
+
+    # Events without a time come last, so a range that has one ends without a time.
+    all_timed = F.count("datetime") == F.count(F.lit(1))
+    earlier = Window.partitionBy("visit").orderBy("range")
+    offsets = stored.groupBy("range", "visit").agg(
+        F.count(F.lit(1)).alias("rows"), F.when(all_timed, F.max("datetime")).alias("last_time")
+    ).select(
+        "range",
         "visit",
-        "bucket",
-        F.coalesce(
-            F.sum("rows_in_bucket").over(
-                bucket_order.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("offset"),
-        F.lag("last_time").over(bucket_order).alias("previous_bucket_last_time"),
+        (F.sum("rows").over(earlier) - F.col("rows")).alias("offset"),
+        F.lag("last_time").over(earlier).alias("range_previous"),
     )
 
-    # 5. Global numbering.  The events are already partitioned by (visit, bucket), so only
-    #    the small offsets table moves for this join.
-    joined = local.join(offsets, ["visit", "bucket"], "left")
-    seq = (F.col("local_seq") + F.coalesce(F.col("offset"), F.lit(0))).cast("bigint")
-    previous = F.when(F.col("local_seq") == 1, F.col("previous_bucket_last_time")).otherwise(
-        F.col("local_prev")
-    )
-    return joined.select(
+    number = F.col("local_number") + F.col("offset")
+    previous = F.when(F.col("local_number") == 1, F.col("range_previous")).otherwise(F.col("local_previous"))
+    return local.join(offsets, ["range", "visit"]).select(
         "visit",
-        seq.alias("sequence_number"),
+        number.alias("sequence_number"),
         "datetime",
         "event_type",
         "event_id",
         "event_details",
-        _gap(seq, F.col("datetime"), previous).alias("time_diff_ms"),
+        _gap(number, F.col("datetime"), previous).alias("time_diff_ms"),
         *carry,
     )
 
@@ -204,12 +144,11 @@ def int_all_events_union(
     stg_searches: DataFrame,
     stg_clicks: DataFrame,
     stg_custom_events: DataFrame,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_split_visits: int = DEFAULT_MAX_SPLIT_VISITS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Timeline of the staged events that have a visit id (``''`` is a visit)."""
     events = event_stream(stg_searches, stg_clicks, stg_custom_events)
-    sequenced = sequence_events(events, rows_per_bucket, max_split_visits)
+    sequenced = sequence_events(events, ranges)
     return sequenced.withColumnRenamed("visit", "visit_id").select(*TIMELINE_COLUMNS)
 
 
@@ -222,12 +161,11 @@ def visit_timeline(
     searches: DataFrame,
     clicks: DataFrame,
     custom_events: DataFrame,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_split_visits: int = DEFAULT_MAX_SPLIT_VISITS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Timeline over the raw logs: rows without id or time stay (and sort last)."""
     events = event_stream(searches, clicks, custom_events)
-    sequenced = sequence_events(events, rows_per_bucket, max_split_visits)
+    sequenced = sequence_events(events, ranges)
     return sequenced.select(
         F.col("visit").alias("visitId"), *TIMELINE_COLUMNS[1:]
     ).orderBy("visitId", "sequence_number")

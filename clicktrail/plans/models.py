@@ -88,8 +88,12 @@ def build_model(name: str, inputs: dict[str, DataFrame]) -> DataFrame:
     return builders[name]()
 
 
-def build_models(logs: RawLogs) -> dict[str, DataFrame]:
-    """All thirteen models as lazy DataFrames over ``logs``."""
+def build_models(logs: RawLogs, *names: str) -> dict[str, DataFrame]:
+    """The named models (by default all thirteen) and what they are built from, over ``logs``."""
+    wanted = set(names or MODEL_INPUTS)
+    for name in reversed(MODEL_INPUTS):  # a model comes after its inputs
+        if name in wanted:
+            wanted.update(MODEL_INPUTS[name])
     models: dict[str, DataFrame] = {
         "search_log": logs.searches,
         "click_log": logs.clicks,
@@ -97,6 +101,6 @@ def build_models(logs: RawLogs) -> dict[str, DataFrame]:
         "search_keywords": logs.keywords,
         "search_groups": logs.groups,
     }
-    for name in MODEL_INPUTS:
+    for name in (name for name in MODEL_INPUTS if name in wanted):
         models[name] = build_model(name, models)
     return models

@@ -15,12 +15,12 @@ def plan_of(df) -> str:
 def test_timeline_uses_no_python_and_one_event_shuffle(spark, sf001):
     plan = plan_of(jobs.int_all_events_union(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # The only exchange of raw events is the (visit, bucket) window shuffle; the other
-    # exchanges on those keys carry partial aggregates (one row per bucket and task).
+    # Stored events move once, to number them by range and visit; the other exchanges on
+    # those keys carry partial aggregates (one row per range, visit and task).
     lines = plan.splitlines()
     raw_event_shuffles = [
         line for line, below in zip(lines, lines[1:])
-        if re.search(r"Exchange hashpartitioning\(visit#\d+, bucket#\d+", line)
+        if re.search(r"Exchange hashpartitioning\(range#\d+, visit#\d+", line)
         and "HashAggregate" not in below
     ]
     assert len(raw_event_shuffles) == 1

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clicktrail.operators import timeline
+from clicktrail.session import fresh_folder
 from clicktrail.sources.logs import read_logs
 
 
@@ -19,19 +20,14 @@ def _collect(df, visit_col="visit_id"):
 def test_split_visits_match_single_window(spark, sf001):
     logs = read_logs(spark, sf001)
     plain = timeline.visit_timeline(logs.searches, logs.clicks, logs.custom_events)
-    # Every visit above 20 rows is split into buckets of about 20 rows.
-    split = timeline.visit_timeline(
-        logs.searches, logs.clicks, logs.custom_events, rows_per_bucket=20, max_split_visits=50
-    )
+    split = timeline.visit_timeline(logs.searches, logs.clicks, logs.custom_events, ranges=50)
     assert _collect(split) == _collect(plain)
 
 
 def test_split_visits_match_on_odd_rows(spark, odd):
     logs = read_logs(spark, odd)
     plain = timeline.visit_timeline(logs.searches, logs.clicks, logs.custom_events)
-    split = timeline.visit_timeline(
-        logs.searches, logs.clicks, logs.custom_events, rows_per_bucket=3, max_split_visits=10_000
-    )
+    split = timeline.visit_timeline(logs.searches, logs.clicks, logs.custom_events, ranges=40)
     assert _collect(split) == _collect(plain)
 
 
@@ -51,8 +47,8 @@ def test_gaps_and_order_with_untimed_rows(spark):
         ("v1", None, "click", "c9", None),
         ("v2", None, "search", "s7", None),
     ]
-    for per_bucket in (1_000_000, 1):
-        out = timeline.sequence_events(_events(spark, rows), rows_per_bucket=per_bucket)
+    for ranges in (1, 20):
+        out = timeline.sequence_events(_events(spark, rows), ranges=ranges)
         got = sorted((r.visit, r.sequence_number, r.event_id, r.time_diff_ms) for r in out.collect())
         assert got == [
             ("v1", 1, "c1", 0),
@@ -64,12 +60,33 @@ def test_gaps_and_order_with_untimed_rows(spark):
         ]
 
 
+def test_a_burst_within_one_visit_spreads_over_ranges(spark, monkeypatch):
+    start = F.lit("2019-10-01 10:00:00").cast("timestamp_ntz")
+    # One visit: 20,000 events, all but ten of them at one moment and half of them equal.
+    events = spark.range(20_000, numPartitions=4).select(
+        F.lit("bot").alias("visit"),
+        F.when(F.col("id") < 10, start + F.make_dt_interval(secs=F.col("id") - 10)).otherwise(start).alias("datetime"),
+        F.lit("search").alias("event_type"),
+        F.when(F.col("id") % 2 == 0, F.lit("same")).otherwise(F.format_string("s%05d", "id")).alias("event_id"),
+        F.lit("q").alias("event_details"),
+    )
+    folder = fresh_folder(spark, "burst")
+    monkeypatch.setattr(timeline, "fresh_folder", lambda *_: folder)
+    out = timeline.sequence_events(events, ranges=16)
+    sizes = [r["count"] for r in spark.read.parquet(folder).groupBy("range").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 3 * 20_000 / 16
+    rows = out.orderBy("sequence_number").collect()
+    assert [r.sequence_number for r in rows] == list(range(1, 20_001))
+    assert [r.time_diff_ms for r in rows] == [0] + [1000] * 10 + [0] * 19_989
+    assert [r.event_id for r in rows[10:]] == sorted(r.event_id for r in rows[10:])
+
+
 def test_gaps_sum_to_visit_length(spark, sf001):
     logs = read_logs(spark, sf001)
     from clicktrail.plans.models import stage
 
     staged = stage(logs)
-    tl = timeline.int_all_events_union(staged.searches, staged.clicks, staged.custom_events, rows_per_bucket=25)
+    tl = timeline.int_all_events_union(staged.searches, staged.clicks, staged.custom_events, ranges=30)
     per_visit = tl.groupBy("visit_id").agg(
         F.sum("time_diff_ms").alias("gaps"),
         F.timestamp_diff("MILLISECOND", F.min("datetime"), F.max("datetime")).alias("span"),
