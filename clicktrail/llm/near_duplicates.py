@@ -8,7 +8,7 @@ group.
 
 Equal texts are one node from the start.  Within a band's bucket every text is compared with
 one leader, so a bucket of any size costs rows in proportion to its members; texts that a
-leader did not link meet the leaders of their other buckets, until no further link is found.
+leader did not link meet the leaders of their other buckets, until none is left to meet.
 """
 
 from __future__ import annotations
@@ -196,8 +196,6 @@ def find_links(
     while not open_pairs.isEmpty():
         pairs = open_pairs.groupBy("node").agg(F.min("leader").alias("leader")).checkpoint()
         found = linked(pairs, texts, frequencies, least).checkpoint()
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
         label = links.groupBy("node").agg(F.min("leader").alias("label"))
         further = label.select(F.col("node").alias("label"), F.col("label").alias("top"))

@@ -7,7 +7,7 @@ import os
 import random
 
 from clicktrail.llm.line_templates import line_report
-from clicktrail.llm.near_duplicates import near_duplicate_groups
+from clicktrail.llm.near_duplicates import document_frequencies, find_links, near_duplicate_groups
 from clicktrail.llm.repeated_spans import LENGTH, drop_repeated_spans
 from clicktrail.llm.toxicity import toxicity_scores
 
@@ -56,6 +56,17 @@ def test_near_duplicates_share_a_group(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_meet_every_leader_though_the_first_is_unlike_them(spark):
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    near = " ".join(f"w{i}" for i in range(200))
+    texts = spark.createDataFrame([("a", "quite another text of its own"), ("b", near), ("c", f"{near} end")],
+                                  "node string, text string")
+    members = spark.createDataFrame([("a", 1), ("c", 1), ("b", 2), ("c", 2)], "node string, bucket long")
+    shared = spark.sparkContext.broadcast(document_frequencies(texts.select("text")))
+    links = find_links(members, texts, shared, 0.8)
+    assert [tuple(link) for link in links.collect()] == [("c", "b")]
+
+
 def test_recurring_templates_leave_all_but_the_first_document(spark):
     names = ["ann", "bob", "cy", "dee"]
     rows = [(i, f"own{chr(97 + i)} line only {chr(98 + i)} here\nPosted by user{i} on day {i}\n"
