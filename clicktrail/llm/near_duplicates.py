@@ -7,8 +7,9 @@ agree on a whole band are compared by the exact weighted similarity, and linked
 group.
 
 Equal texts are one node from the start.  Within a band's bucket every text is compared with
-one leader, so a bucket of any size costs rows in proportion to its members; texts that a
-leader did not link meet the leaders of their other buckets, until none is left to meet.
+one leader, which settles a large group of copies at a cost in proportion to its members.
+Further members then lead the texts that are not joined yet, until every two texts of a bucket
+are compared or in one group.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BANDS, ROWS = 7, 3
 FEATURES = 2**17
 #: How much more a shingle of one document weighs than one that all documents have.
 RARITY = 0.25
+#: Members that lead one bucket in the same round.
+MOST_LEADERS = 64
 
 #: Characters of text that are sampled at once, about.
 PORTION = 2_000_000
@@ -185,29 +188,52 @@ def find_links(
 ) -> DataFrame | None:
     """Links ``(node, leader)`` that join all similar texts of ``members (node, bucket)``.
 
-    Each round compares every node with one leader, the smallest it has not met among those
-    of its buckets that carry another label.  Linked nodes take over their leader's label, so
-    a large group is settled after a round or two.
+    First every text is compared with one leader, the smallest of its buckets, which settles
+    most of a large group.  In each later round some members lead their bucket: they are
+    compared with all its members that carry another label, and then leave it.  Equal labels
+    mean linked texts, and a bucket is done when one label is left in it, so any two texts of
+    a bucket are compared or already joined.  The number of leaders grows from round to round
+    up to ``MOST_LEADERS``, which bounds the rows of a round.
     """
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    open_pairs = members.join(leaders, "bucket").where(F.col("node") != F.col("leader")).select(
-        "node", "leader").distinct().checkpoint()
-    links = None
-    while not open_pairs.isEmpty():
-        pairs = open_pairs.groupBy("node").agg(F.min("leader").alias("leader")).checkpoint()
-        found = linked(pairs, texts, frequencies, least).checkpoint()
+    labels = members.select("node").distinct().withColumn("label", F.col("node"))
+    links, leaders = None, 0
+    while True:
+        named = members.join(labels, "node")
+        undone = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        named = named.join(undone.where(F.col("low") != F.col("high")).select("bucket"), "bucket").checkpoint()
+        if named.isEmpty():
+            return links
+        # The smallest member of each part of a bucket leads.
+        part = F.pmod(F.xxhash64("node"), F.lit(max(leaders, 1))).alias("part")
+        leading = named.groupBy("bucket", part).agg(
+            F.min("node").alias("leader"), F.min_by("label", "node").alias("leader_label"))
+        pairs = named.join(leading, "bucket").where(F.col("label") != F.col("leader_label")).select(
+            F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader"))
+        members = named.select("node", "bucket")
+        if leaders:
+            pairs = pairs.distinct()
+            members = members.join(
+                leading.select("bucket", F.col("leader").alias("node")), ["node", "bucket"], "left_anti")
+        else:
+            pairs = pairs.groupBy("node").agg(F.min("leader").alias("leader"))
+        found = linked(pairs.checkpoint(), texts, frequencies, least).checkpoint()
         links = found if links is None else links.union(found)
-        label = links.groupBy("node").agg(F.min("leader").alias("label"))
-        further = label.select(F.col("node").alias("label"), F.col("label").alias("top"))
-        label = label.join(further, "label", "left").select("node", F.coalesce("top", "label").alias("label"))
-        of_leader = label.select(F.col("node").alias("leader"), F.col("label").alias("leader_label"))
-        open_pairs = (
-            open_pairs.join(pairs, ["node", "leader"], "left_anti")
-            .join(label, "node", "left").join(of_leader, "leader", "left")
-            .where(F.coalesce("label", "node") != F.coalesce("leader_label", "leader"))
-            .select("node", "leader").checkpoint()
-        )
-    return links
+        labels = merged_labels(labels, links).checkpoint()
+        leaders = min(4 * leaders, MOST_LEADERS) or 1
+
+
+def merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels (node, label)`` after each label took over the smallest one it is linked to,
+    and that one's own."""
+    of_leader = labels.select(F.col("node").alias("leader"), F.col("label").alias("leader_label"))
+    lower = (
+        links.join(labels, "node").join(of_leader, "leader").where(F.col("label") != F.col("leader_label"))
+        .groupBy(F.greatest("label", "leader_label").alias("label"))
+        .agg(F.min(F.least("label", "leader_label")).alias("lower"))
+    )
+    further = lower.select(F.col("label").alias("lower"), F.col("lower").alias("lowest"))
+    lower = lower.join(further, "lower", "left").select("label", F.coalesce("lowest", "lower").alias("lower"))
+    return labels.join(lower, "label", "left").select("node", F.coalesce("lower", "label").alias("label"))
 
 
 def components(links: DataFrame) -> DataFrame:

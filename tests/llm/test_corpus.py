@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
 from clicktrail.llm.line_templates import line_report
-from clicktrail.llm.near_duplicates import document_frequencies, find_links, near_duplicate_groups
+from clicktrail.llm.near_duplicates import (
+    LEAST_SIMILARITY, band_keys, document_frequencies, find_links, near_duplicate_groups, similarity,
+)
 from clicktrail.llm.repeated_spans import LENGTH, drop_repeated_spans
 from clicktrail.llm.toxicity import toxicity_scores
 
@@ -67,6 +70,29 @@ def test_texts_meet_every_leader_though_the_first_is_unlike_them(spark):
     assert [tuple(link) for link in links.collect()] == [("c", "b")]
 
 
+def test_groups_join_all_similar_texts_that_share_a_bucket(spark):
+    chance, rows = random.Random(11), []
+    words = lambda n: [f"w{chance.randint(0, 10**6)}" for _ in range(n)]
+    common = words(200)
+    for _ in range(60):  # pairs of near copies; texts of different pairs are about half alike
+        place = chance.randint(0, 180)
+        pair = [*common[:place], *words(20), *common[place + 20:]]
+        for _ in range(2):
+            copy = list(pair)
+            for _ in range(2):
+                copy[chance.randint(0, 199)] = words(1)[0]
+            rows.append((len(rows), " ".join(copy)))
+    documents = spark.createDataFrame(rows, SCHEMA)
+    frequencies = document_frequencies(documents.select("text"))
+    keys = dict(zip([i for i, _ in rows], map(set, band_keys([text for _, text in rows], frequencies)), strict=True))
+    texts, group = dict(rows), {i: i for i in keys}
+    for a, b in itertools.combinations(sorted(keys), 2):
+        if keys[a] & keys[b] and similarity(texts[a], texts[b], frequencies) >= LEAST_SIMILARITY:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if name == high else name for i, name in group.items()}
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(documents).collect()} == group
+
+
 def test_recurring_templates_leave_all_but_the_first_document(spark):
     names = ["ann", "bob", "cy", "dee"]
     rows = [(i, f"own{chr(97 + i)} line only {chr(98 + i)} here\nPosted by user{i} on day {i}\n"
