@@ -5,8 +5,9 @@ leading words.  Words with digits are variable fields from the start.  Within a
 tree, a word stays part of the template if enough documents have it at that place; any other
 word is a variable field too.  The lines of a leaf that then read alike share a template, and
 a template found in many documents is boilerplate: every document but the first loses it.
+Equal long lines are copied passages and go from the second document on.
 
-Only leaves that many documents reach are looked at, and equal lines are counted once, so a
+For templates, only leaves that many documents reach are looked at, and equal lines are counted once, so a
 line that a third of all documents have is one row after the first aggregation.
 """
 
@@ -26,6 +27,8 @@ FIELD = "<*>"
 DEPTH = 3
 #: Documents that must share a template before it counts as boilerplate.
 LEAST_DOCUMENTS = 10
+#: A line of more words is a passage, dropped wherever an earlier document has it too.
+PASSAGE_WORDS = 50
 #: Share of a template's words that may be variable fields.
 MOST_FIELDS = 0.5
 DIGIT = re.compile(r"\d")
@@ -51,8 +54,18 @@ def _parse(ids: list, texts: list[str]) -> list[list]:
             if words := mask(line):
                 masked = " ".join(words)
                 leaf = f"{len(words)} {' '.join(words[:DEPTH])}"
-                rows.append((doc_id, place, number_of(leaf), number_of(masked), masked))
-    return [[row[i] for row in rows] for i in range(5)]
+                passage = number_of(line) if len(words) > PASSAGE_WORDS else None
+                rows.append((doc_id, place, number_of(leaf), number_of(masked), masked, passage))
+    return [[row[i] for row in rows] for i in range(6)]
+
+
+def copied_passages(lines: DataFrame) -> DataFrame:
+    """``doc_id, place`` of passages that a document of smaller id has too; ``lines`` has
+    ``doc_id, place, passage``."""
+    passages = lines.where(F.col("passage").isNotNull()).select("doc_id", "place", "passage")
+    copied = passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copied = copied.where(F.col("first_id") != F.col("last_id")).select("passage", "first_id")
+    return passages.join(copied, "passage").where(F.col("doc_id") != F.col("first_id")).select("doc_id", "place")
 
 
 def recurring_forms(lines: DataFrame, least_documents: int) -> DataFrame:
@@ -97,24 +110,24 @@ def boilerplate_lines(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     least_documents: int = LEAST_DOCUMENTS,
 ) -> DataFrame:
-    """``doc_id`` and ``dropped``, the places of its lines that boilerplate templates cover.
+    """``doc_id`` and ``dropped``, the places of its lines that boilerplate templates cover or
+    that are passages of an earlier document.
 
-    Documents without such lines are left out.  The first document of a template, by id,
-    keeps its lines, so no wording disappears from the corpus.  Documents that share an id
+    Documents without such lines are left out.  The first document of a template or passage,
+    by id, keeps its lines, so no wording disappears from the corpus.  Documents that share an id
     count as one.  Documents without an id keep every line and count for no template.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
-    schema = with_types_of(texts, ["doc_id"], "place int, leaf long, form long, masked string")
+    schema = with_types_of(texts, ["doc_id"], "place int, leaf long, form long, masked string, passage long")
     folder = fresh_folder(documents.sparkSession, "lines")
     # Several steps read the parsed lines, so they are stored once.
     map_columns(texts.where(F.col("doc_id").isNotNull()), schema, _parse).write.parquet(folder)
     lines = documents.sparkSession.read.schema(schema).parquet(folder)
     recurring = recurring_forms(lines, least_documents)
-    return (
-        lines.select("doc_id", "place", "form").join(recurring, "form")
-        .where(F.col("doc_id") != F.col("first_id"))
-        .groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))
-    )
+    covered = lines.select("doc_id", "place", "form").join(recurring, "form").where(
+        F.col("doc_id") != F.col("first_id")).select("doc_id", "place")
+    return covered.unionByName(copied_passages(lines)).groupBy("doc_id").agg(
+        F.collect_set("place").alias("dropped"))
 
 
 def without_lines(text: Column, dropped: Column) -> Column:

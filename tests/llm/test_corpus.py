@@ -103,6 +103,14 @@ def test_recurring_templates_leave_all_but_the_first_document(spark):
     assert report[99].text is None
 
 
+def test_long_lines_stay_in_their_first_document_only(spark):
+    long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(51))
+    short = long.rsplit(" ", 1)[0]
+    rows = [(4, f"one\n{long}"), (2, f"{long}\ntwo\n{long}"), (7, short), (8, short), (9, f"{long} more")]
+    left = {r.doc_id: r.text for r in line_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == dict(rows) | {4: "one"}
+
+
 def test_toxicity_on_held_out_documents(spark):
     root = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet")
