@@ -10,7 +10,8 @@ Equal segments are counted once.  Where segments share an anchor but differ, a
 Burrows-Wheeler transform of their text is searched breadth first: extending strings backward
 by one byte at a time yields the common prefixes of neighbouring suffixes by increasing
 length, and the search stops at ``LENGTH``.  Suffixes that no shorter prefix has parted by
-then start with equal strings.
+then start with equal strings.  An anchor with very many differing segments is not searched
+in one place: its windows are compared one by one, by fingerprints that spread over all tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ LENGTH = 100
 ANCHOR = 24
 #: Bytes of segments that one transform holds, about.
 CHUNK = 1_500_000
+#: Differing segments of one anchor that a transform takes; each has under 2 * LENGTH bytes.
+MOST_SEGMENTS = CHUNK // (2 * LENGTH)
 #: Bytes of text that are cut into segments at once, about.
 PORTION = 2_000_000
 LAST = np.iinfo(np.int64).max
@@ -218,9 +222,13 @@ def removed_ranges(texts: DataFrame) -> DataFrame:
         place != F.col("first")
     ).select("id", "copy", F.col("start").alias("from"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("to"))
     # Segments that share an anchor but differ may still share some windows.
-    mixed = contents.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    wanted = contents.join(mixed, "anchor").groupBy("first.id", "first.copy").agg(
-        F.collect_list(F.struct("first.start", "windows", "anchor")).alias("wanted"))
+    mixed = contents.groupBy("anchor").count().where(F.col("count") > 1)
+
+    def with_texts(anchors: DataFrame) -> DataFrame:
+        wanted = contents.join(anchors.select("anchor"), "anchor").groupBy("first.id", "first.copy").agg(
+            F.collect_list(F.struct("first.start", "windows", "anchor")).alias("wanted"))
+        return texts.join(wanted, ["id", "copy"]).select("id", "copy", "text", "wanted")
+
     schema = with_types_of(shared, ["anchor", "id", "copy", "start", "windows"], "bytes binary")
 
     def cut(ids: list, copies: list, texts: list[str], wanted: list[list[dict]]) -> list[list]:
@@ -231,12 +239,32 @@ def removed_ranges(texts: DataFrame) -> DataFrame:
                       data[p["start"]:p["start"] + p["windows"] + LENGTH - 1]) for p in parts]
         return [[row[i] for row in rows] for i in range(6)]
 
-    one_each = texts.join(wanted, ["id", "copy"]).select("id", "copy", "text", "wanted")
     searched = (
-        map_columns(one_each, schema, cut).repartition("anchor").sortWithinPartitions("anchor")
+        map_columns(with_texts(mixed.where(F.col("count") <= MOST_SEGMENTS)), schema, cut).repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_search, "id long, copy long, start long, from long, to long")
     )
-    return copies.unionByName(searched.select("id", "copy", "from", "to"))
+    crowded = repeated_windows(with_texts(mixed.where(F.col("count") > MOST_SEGMENTS)))
+    return copies.unionByName(searched.select("id", "copy", "from", "to")).unionByName(crowded)
+
+
+def repeated_windows(parts: DataFrame) -> DataFrame:
+    """``id, copy, from, to`` of each window that also starts earlier in one of the segments
+    ``wanted`` of ``parts (id, copy, text, wanted)``."""
+
+    def fingerprints(ids: list, copies: list, texts: list[str], wanted: list[list[dict]]) -> list[list]:
+        rows = []
+        for doc, copy, text, segments_of in zip(ids, copies, texts, wanted, strict=True):
+            data = text.encode()
+            rows += [(doc, copy, start, xxhash.xxh3_128_digest(data[start:start + LENGTH]))
+                     for p in segments_of for start in range(p["start"], p["start"] + p["windows"])]
+        return [[row[i] for row in rows] for i in range(4)]
+
+    windows = map_columns(parts, with_types_of(parts, ["id", "copy"], "start long, window binary"), fingerprints)
+    place = F.struct("id", "copy", "start")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("places")).where(
+        F.col("places") > 1).select("window", "first")
+    return windows.join(firsts, "window").where(place != F.col("first")).select(
+        "id", "copy", F.col("start").alias("from"), (F.col("start") + LENGTH).alias("to"))
 
 
 def drop_repeated_spans(

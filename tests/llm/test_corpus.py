@@ -6,7 +6,9 @@ import hashlib
 import itertools
 import os
 import random
+from collections import Counter
 
+from clicktrail.llm import repeated_spans
 from clicktrail.llm.line_templates import line_report
 from clicktrail.llm.near_duplicates import (
     LEAST_SIMILARITY, band_keys, document_frequencies, find_links, near_duplicate_groups, similarity,
@@ -48,6 +50,25 @@ def test_repeated_spans_equal_brute_force(spark):
     assert drop_repeated_spans(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_passage_between_many_different_texts_is_spread_over_tasks(spark, monkeypatch):
+    chance, most, search = random.Random(7), 20, repeated_spans._search
+    text = lambda n: "".join(chance.choices("abcdefgh ", k=n))
+    shared = text(150)
+    rows = [(i, text(100) + shared + text(100)) for i in range(60)]
+
+    def bounded(batches):
+        batches = list(batches)
+        anchors = Counter(anchor for batch in batches for anchor in batch.column(0).to_pylist())
+        assert max(anchors.values(), default=0) <= most
+        yield from search(iter(batches))
+
+    monkeypatch.setattr(repeated_spans, "MOST_SEGMENTS", most, raising=False)
+    monkeypatch.setattr(repeated_spans, "_search", bounded)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+             for r in drop_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == removed_by_hand(rows)
+
+
 def test_near_duplicates_share_a_group(spark):
     chance = random.Random(5)
     text = [f"w{chance.randint(0, 10**6)}" for _ in range(300)]
