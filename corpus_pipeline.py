@@ -42,9 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item; told apart by their text, as ids may be missing or shared."""
+    text = whole_text("text")
+    rows = docs.select(F.struct("*").alias("row"), F.md5(text).alias("text_key"), text.alias("text"))
+    leaks = benchmark_leaks(rows, read_table(spark, root, "benchmark"), id_column="text_key")
+    leaked = leaks.select(F.col("doc_id").alias("text_key")).distinct()
+    return rows.join(leaked, "text_key", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from clicktrail.llm.near_duplicates import (
 )
 from clicktrail.llm.repeated_spans import LENGTH, drop_repeated_spans
 from clicktrail.llm.toxicity import toxicity_scores
+from corpus_pipeline import drop_contaminated
 
 SCHEMA = "doc_id long, text string"
 
@@ -132,6 +133,14 @@ def test_long_lines_stay_in_their_first_document_only(spark):
     assert left == dict(rows) | {4: "one"}
 
 
+def test_contaminated_documents_go_whatever_their_id(spark, tmp_path):
+    item = "which of these seven old rivers flows north past the quiet harbour town before winter"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item} then"), (3, f"now {item}"), (3, "a clean text"), (None, None)]
+    kept = drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert {tuple(row) for row in kept} == {(3, "a clean text"), (None, None)}
+
+
 def test_toxicity_on_held_out_documents(spark):
     root = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet")
