@@ -8,6 +8,7 @@ The folder holds ``documents`` (``doc_id, text, lang``), ``labels`` (``doc_id, t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktrail.llm import (
     benchmark_overlap,
@@ -18,10 +19,13 @@ from clicktrail.llm import (
     main_text,
     near_duplicates,
     repeated_spans,
+    token_alignment,
     token_counts,
+    token_files,
     toxicity,
 )
 from clicktrail.llm.rows import read_table
+from clicktrail.session import fresh_folder
 
 
 def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +77,16 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def document_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     return bpe_codec.encoding_digests(read_table(spark, root, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files and check what they hold."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document."""
+    return token_alignment.link_report(read_table(spark, root, "documents"))

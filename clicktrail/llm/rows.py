@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -93,14 +94,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Remembered(dict):
-    """Results by word, computed on first sight; emptied when it reaches its bound."""
+    """Results by word, computed on first sight; emptied when it reaches its bound.
 
-    def __init__(self, compute: Callable[[str], object], bound: int = REMEMBERED_WORDS):
+    Words of more than ``longest`` characters are computed each time.
+    """
+
+    def __init__(self, compute: Callable[[str], object], bound: int = REMEMBERED_WORDS,
+                 longest: int | None = None):
         super().__init__()
-        self._compute, self._bound = compute, bound
+        self._compute, self._bound, self._longest = compute, bound, longest
 
     def __missing__(self, word: str) -> object:
+        if self._longest is not None and len(word) > self._longest:
+            return self._compute(word)
         if len(self) >= self._bound:
             self.clear()
         value = self[word] = self._compute(word)
         return value
+
+
+#: Places before a single space between two words.  Tokenizers that take a word with the space
+#: before it never join what such a place parts, so the units in between are encoded alone.
+UNIT_BORDER = re.compile(r"(?<=\S)(?= \S)")
+#: Characters of a unit that is remembered, at most; a longer one is rarely seen again.
+LONGEST_UNIT = 40
