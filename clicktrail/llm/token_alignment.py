@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicktrail.llm.byte_level import byte_level_encoder
 from clicktrail.llm.rows import LONGEST_UNIT, UNIT_BORDER, Remembered, map_columns, whole_text, with_types_of
 from clicktrail.session import fresh_folder
 
@@ -36,30 +38,14 @@ FREQUENT_PAIRS = 500_000
 Alignment = tuple[int, int, int, int, str, bytes]
 
 
-def byte_symbols() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: printable Latin-1
-    characters for themselves, the other bytes in order from U+0100 on."""
-    printable = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class Aligner:
     """Aligns a byte-level ``tokenizers`` file (its JSON text) with a SentencePiece model (its bytes)."""
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self._first = Tokenizer.from_str(definition)
-        self._first.encode_special_tokens = True
+        self._encode_first, self._first_bytes = byte_level_encoder(definition, with_special=False)
         self._second = SentencePieceProcessor(model_proto=model)
-        symbols = byte_symbols()
-        self._first_bytes = {
-            number: bytes(symbols[c] for c in token)
-            for token, number in self._first.get_vocab(with_added_tokens=False).items()
-            if all(c in symbols for c in token)
-        }
         self.second_size = self._second.get_piece_size()
         pieces = map(self._second.id_to_piece, range(self.second_size))
         if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces):
@@ -75,16 +61,15 @@ class Aligner:
 
     def align_unit(self, unit: str) -> Alignment | None:
         """The alignment of a text that begins with a space; None if a tokenizer alters it."""
-        first = self._first.encode(unit, add_special_tokens=False).ids
-        second = self._second.encode(unit[1:])
-        first_bytes = [self._first_bytes[i] for i in first]
-        second_bytes = [self._second_bytes[i] for i in second]
+        first, second = self._encode_first(unit), self._second.encode(unit[1:])
+        first_bytes = list(map(self._first_bytes.__getitem__, first))
+        second_bytes = list(map(self._second_bytes.__getitem__, second))
         if not b"".join(first_bytes) == b"".join(second_bytes) == unit.encode():
             return None
-        first_ends, second_ends = list(accumulate(map(len, first_bytes))), list(accumulate(map(len, second_bytes)))
-        index_a = {end: i for i, end in enumerate(first_ends, 1)}
-        index_b = {end: i for i, end in enumerate(second_ends, 1)}
-        groups, links, a, b = [], [], 0, 0
+        index_a = dict(zip(accumulate(map(len, first_bytes)), count(1)))
+        index_b = dict(zip(accumulate(map(len, second_bytes)), count(1)))
+        first_ends, second_ends = list(index_a), list(index_b)
+        groups, links, a, b = [], array("q"), 0, 0
         for end in sorted(index_a.keys() & index_b.keys()):
             next_a, next_b = index_a[end], index_b[end]
             groups.append(f"{','.join(map(str, first[a:next_a]))}|{','.join(map(str, second[b:next_b]))}")
@@ -96,8 +81,7 @@ class Aligner:
                 else:
                     b += 1
             a, b = next_a, next_b
-        return (len(first), len(second), len(groups), len(links), ";".join(groups),
-                np.array(links, dtype=np.int64).tobytes())
+        return len(first), len(second), len(groups), len(links), ";".join(groups), links.tobytes()
 
     def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray]:
         """The alignment of a whole text; texts that are empty or altered have no tokens."""

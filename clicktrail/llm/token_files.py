@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from clicktrail.llm.byte_level import byte_level_encoder
 from clicktrail.llm.rows import LONGEST_UNIT, UNIT_BORDER, Remembered, small_parts, whole_text
 
 #: The dictionary learns from the openings of at most this many documents, of this many characters.
@@ -47,14 +49,8 @@ class IdPacker:
     """Packs the ids of texts under one ``tokenizers`` file, given as its JSON text."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(definition)
-        library.no_truncation()
-        library.no_padding()
-        self._units = Remembered(
-            lambda unit: np.array(library.encode(unit, add_special_tokens=False).ids, dtype=ID).tobytes(),
-            longest=LONGEST_UNIT)
+        encode, _ = byte_level_encoder(definition, with_special=True)
+        self._units = Remembered(lambda unit: array("I", encode(unit)).tobytes(), longest=LONGEST_UNIT)
 
     def pack(self, text: str) -> bytes:
         return b"".join(map(self._units.__getitem__, UNIT_BORDER.split(text)))

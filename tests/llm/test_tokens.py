@@ -13,8 +13,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from clicktrail.llm import token_files
+from clicktrail.llm.byte_level import byte_symbols
 from clicktrail.llm.jobs import aligned_tokens, stored_token_ids
-from clicktrail.llm.token_alignment import align_documents, byte_symbols, link_report
+from clicktrail.llm.token_alignment import align_documents, link_report
 from clicktrail.llm.token_files import read_document, read_token_files, write_token_files
 from clicktrail.session import fresh_folder
 
