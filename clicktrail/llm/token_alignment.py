@@ -4,19 +4,14 @@ Both encodings of a text cut the same bytes.  Where tokens of both end at the sa
 two lists of ids are cut into groups that spell the same text; within a group, tokens whose
 bytes overlap are linked.  How often two ids are linked in the whole corpus tells which
 tokens correspond.
-
-A unit (a word with the space before it) is a group border for both tokenizers and is aligned
-by itself, so each worker aligns a common word once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +22,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktrail.llm.byte_level import byte_level_encoder
-from clicktrail.llm.rows import LONGEST_UNIT, UNIT_BORDER, Remembered, map_columns, whole_text, with_types_of
+from clicktrail.llm.rows import map_columns, whole_text, with_types_of
 from clicktrail.session import fresh_folder
 
 WORD_MARK = "▁"
 #: Pairs of ids whose counts travel to every task; the others are joined.
 FREQUENT_PAIRS = 500_000
 
-#: Counts of both ids, groups and links; the groups as text; the linked pairs as packed numbers.
-Alignment = tuple[int, int, int, int, str, bytes]
+#: Counts of both ids, groups and links; the groups as text; the linked pairs as numbers.
+Alignment = tuple[int, int, int, int, str, np.ndarray]
+NO_TOKENS: Alignment = (0, 0, 0, 0, "", np.zeros(0, dtype=np.int64))
 
 
 class Aligner:
@@ -44,52 +40,56 @@ class Aligner:
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self._encode_first, self._first_bytes = byte_level_encoder(definition, with_special=False)
+        self._encode_first, first_bytes = byte_level_encoder(definition, with_special=False)
         self._second = SentencePieceProcessor(model_proto=model)
         self.second_size = self._second.get_piece_size()
-        pieces = map(self._second.id_to_piece, range(self.second_size))
-        if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces):
-            raise ValueError("pieces that span words are not supported")
         self._second_bytes = [self._piece_bytes(number) for number in range(self.second_size)]
-        self._units = Remembered(self.align_unit, longest=LONGEST_UNIT)
+        self._second_lengths = np.array(list(map(len, self._second_bytes)))
+        self._first_lengths = np.zeros(max(first_bytes) + 1, dtype=np.int64)
+        self._first_lengths[list(first_bytes)] = list(map(len, first_bytes.values()))
+        # Each id as text, followed by what stands after it inside and at the end of its group.
+        self._names = [f"{number}{mark}" for number in range(len(self._first_lengths)) for mark in ",|"]
+        self._names += [f"{number}{mark}" for number in range(self.second_size) for mark in ",;"]
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self._second.id_to_piece(number)
         if self._second.is_byte(number):
-            return bytes([int(piece[1:-1], 16)])
+            return bytes([int(piece[3:5], 16)])
         return piece.replace(WORD_MARK, " ").encode()
 
-    def align_unit(self, unit: str) -> Alignment | None:
-        """The alignment of a text that begins with a space; None if a tokenizer alters it."""
-        first, second = self._encode_first(unit), self._second.encode(unit[1:])
-        first_bytes = list(map(self._first_bytes.__getitem__, first))
-        second_bytes = list(map(self._second_bytes.__getitem__, second))
-        if not b"".join(first_bytes) == b"".join(second_bytes) == unit.encode():
-            return None
-        index_a = dict(zip(accumulate(map(len, first_bytes)), count(1)))
-        index_b = dict(zip(accumulate(map(len, second_bytes)), count(1)))
-        first_ends, second_ends = list(index_a), list(index_b)
-        groups, links, a, b = [], array("q"), 0, 0
-        for end in sorted(index_a.keys() & index_b.keys()):
-            next_a, next_b = index_a[end], index_b[end]
-            groups.append(f"{','.join(map(str, first[a:next_a]))}|{','.join(map(str, second[b:next_b]))}")
-            while a < next_a and b < next_b:
-                links.append(first[a] * self.second_size + second[b])
-                # The token that ends first has no more partners.
-                if first_ends[a] < second_ends[b]:
-                    a += 1
-                else:
-                    b += 1
-            a, b = next_a, next_b
-        return len(first), len(second), len(groups), len(links), ";".join(groups), links.tobytes()
-
-    def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray]:
-        """The alignment of a whole text; texts that are empty or altered have no tokens."""
-        units = [self._units[unit] for unit in UNIT_BORDER.split(" " + text)] if text else []
-        if not units or None in units:
-            return 0, 0, 0, 0, "", np.zeros(0, dtype=np.int64)
-        a, b, groups, links, texts, pairs = zip(*units, strict=True)
-        return sum(a), sum(b), sum(groups), sum(links), ";".join(texts), np.frombuffer(b"".join(pairs), dtype=np.int64)
+    def align(self, text: str) -> Alignment:
+        """The alignment of a whole text; one that is empty or altered by a tokenizer has no tokens.
+
+        The first tokenizer spells every text byte by byte, so only the second can alter one.
+        """
+        ids = self._second.encode(text)
+        if not text or b"".join(map(self._second_bytes.__getitem__, ids)) != b" " + text.encode():
+            return NO_TOKENS
+        first = np.array(self._encode_first(" " + text), dtype=np.int64)
+        second = np.array(ids, dtype=np.int64)
+        first_ends = np.cumsum(self._first_lengths[first])
+        second_ends = np.cumsum(self._second_lengths[second])
+        index_a = dict(zip(first_ends.tolist(), range(len(first)), strict=True))
+        index_b = dict(zip(second_ends.tolist(), range(len(second)), strict=True))
+        common = sorted(index_a.keys() & index_b.keys())
+
+        def slices(index: dict[int, int], size: int) -> tuple[np.ndarray, np.ndarray]:
+            """Whether each token is the last of its group, and the number of the group."""
+            last = np.zeros(size, dtype=np.int64)
+            last[list(map(index.__getitem__, common))] = 1
+            return last, np.cumsum(last) - last
+
+        last_a, group_a = slices(index_a, len(first))
+        last_b, group_b = slices(index_b, len(second))
+        names = np.concatenate([2 * first + last_a, 2 * (len(self._first_lengths) + second) + last_b])
+        in_order = names[np.argsort(np.concatenate([group_a, group_b]), kind="stable")]
+        groups = "".join(map(self._names.__getitem__, in_order.tolist()))[:-1]
+        # Between two neighbouring ends, of either side, lies the text that one link shares.
+        ends = np.sort(np.concatenate([first_ends, second_ends]), kind="stable")
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        pairs = (first[np.searchsorted(first_ends, ends)] * self.second_size
+                 + second[np.searchsorted(second_ends, ends)])
+        return len(first), len(second), len(common), len(pairs), groups, pairs
 
 
 @lru_cache(maxsize=2)

@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -28,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from clicktrail.llm.byte_level import byte_level_encoder
-from clicktrail.llm.rows import LONGEST_UNIT, UNIT_BORDER, Remembered, small_parts, whole_text
+from clicktrail.llm.rows import small_parts, whole_text
 
 #: The dictionary learns from the openings of at most this many documents, of this many characters.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 1000, 2000
@@ -45,30 +44,30 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class IdPacker:
-    """Packs the ids of texts under one ``tokenizers`` file, given as its JSON text."""
-
-    def __init__(self, definition: str):
-        encode, _ = byte_level_encoder(definition, with_special=True)
-        self._units = Remembered(lambda unit: array("I", encode(unit)).tobytes(), longest=LONGEST_UNIT)
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> Callable[[str], list[int]]:
+    return byte_level_encoder(definition, with_special=True)[0]
 
-    def pack(self, text: str) -> bytes:
-        return b"".join(map(self._units.__getitem__, UNIT_BORDER.split(text)))
 
-
-@lru_cache(maxsize=2)
-def _packer(definition: str) -> IdPacker:
-    return IdPacker(definition)
+def pack(text: str, definition: str) -> bytes:
+    """The ids of a text, packed."""
+    return np.array(_encoder(definition)(text), dtype=ID).tobytes()
 
 
 def learn_dictionary(texts: DataFrame, definition: str) -> bytes:
-    """A dictionary for the ids of ``texts (text)``; empty if the sample is too small for one.
+    """A dictionary for the ids of ``texts (doc_id, text)``; empty if the sample is too small for one.
 
-    The sample is the texts with the smallest hashes, so it does not depend on their order.
+    The sample is documents with small hashes, so it does not depend on their order.
     """
-    opening = F.substring("text", 1, SAMPLE_CHARACTERS).alias("opening")
-    sample = texts.select(opening, F.xxhash64("text").alias("hash")).orderBy("hash", "opening").limit(SAMPLE_DOCUMENTS)
-    packed = [_packer(definition).pack(row.opening) for row in sample.collect()]
+    total = texts.count()
+    if not total:
+        return b""
+    hashed = texts.withColumn("hash", F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)))
+    # About twice the sample passes, however many documents there are.
+    sample = hashed.where(F.col("hash") < 2 * SAMPLE_DOCUMENTS).select(
+        "hash", F.substring("text", 1, SAMPLE_CHARACTERS).alias("opening"))
+    packed = [pack(row.opening, definition) for row in
+              sample.orderBy("hash", "opening").limit(SAMPLE_DOCUMENTS).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [ids for ids in packed if ids]).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -116,7 +115,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(**_settings(dictionary))
-        pack, start = _packer(definition).pack, 0
+        start = 0
         doc_ids, counts, frames = [], [], []
 
         def block(part: int) -> pa.RecordBatch:
@@ -130,7 +129,7 @@ def write_token_files(
         size, part = 0, None
         for batch in (part for whole in batches for part in small_parts(whole)):
             for doc_id, text, part in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                ids = pack(text) + end
+                ids = pack(text, definition) + end
                 doc_ids.append(doc_id)
                 counts.append(len(ids) // ID.itemsize)
                 frames.append(compressor.compress(ids))

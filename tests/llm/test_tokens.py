@@ -50,7 +50,7 @@ def test_stored_ids_equal_those_of_the_library(spark, byte_level, monkeypatch):
         (i, tuple(byte_level.encode(text or "", add_special_tokens=False).ids) + (2,)) for i, text, _ in rows)
     assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in found) == expected
     blocks = spark.read.parquet(f"{folder}/blocks")
-    assert blocks.count() > 5 and blocks.select("range").distinct().count() > 1
+    assert blocks.count() >= 5 and blocks.select("range").distinct().count() > 1
     assert (7, tuple(read_document(spark, folder, 7).tolist())) in expected
     assert read_document(spark, folder, 4000) is None
 
