@@ -35,6 +35,7 @@ from clicktrail.operators.ingest import (
     typed_value,
 )
 from clicktrail.session import fresh_folder
+from clicktrail.sources.csv_files import read_csv_records, with_tables
 from clicktrail.sources.landing import (
     cells_of,
     colliding_table_names,
@@ -45,6 +46,8 @@ from clicktrail.sources.landing import (
 )
 
 REPORT_SCHEMA = "table_name string, object_key string, rows bigint, columns bigint"
+FOLDER_REPORT_SCHEMA = (
+    "table_name string, column_position bigint, column_name string, type string, rows bigint, filled bigint")
 STAGED_SCHEMA = "object_key string, header array<string>, records array<array<string>>, table_name string"
 
 
@@ -52,6 +55,10 @@ class TableNameCollision(ValueError):
     """Two CSV objects would load into the same table."""
 
 
+class DifferentHeaders(ValueError):
+    """The parts of one table have different columns."""
+
+
 class MissingTableName(ValueError):
     """The key of a CSV object leaves no table name, as in ``folder/.csv``."""
 
@@ -240,3 +247,58 @@ def load_raw_files(
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         report = list(pool.map(write_one, sorted(sizes)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def load_csv_folder(
+    spark: SparkSession, folder: str, warehouse: str, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
+) -> DataFrame:
+    """Load all ``.csv`` files under ``folder`` into ``<warehouse>/<table_name>``, by the rules of
+    ``load_raw_files``.
+
+    A file may be larger than the memory of a task.  A folder of parts, each with the header, is
+    one table named after the folder; parts with different headers raise ``DifferentHeaders``.
+    Returns one row per table and column: ``table_name, column_position, column_name, type, rows,
+    filled`` (the column's values that are not NULL once loaded).  Empty files load nothing.
+    """
+    stored = fresh_folder(spark, "csv-tables")
+    is_header = (F.col("block") == 0) & (F.col("place") == 0)
+    cells = F.transform("cells", lambda v: F.when(~v.isin(*null_tokens), v))
+    with_tables(read_csv_records(spark, folder)).select(
+        "source", "table_name", is_header.alias("is_header"), F.struct("file", "block", "place").alias("number"),
+        F.when(is_header, F.col("cells")).otherwise(cells).alias("record"),
+    ).write.partitionBy("table_name").parquet(stored)
+    schema = ("source string, is_header boolean, number struct<file string, block bigint, place bigint>, "
+              "record array<string>, table_name string")
+    records = spark.read.schema(schema).parquet(stored)
+    headers = records.where("is_header")
+    check_table_names(spark, headers.select(F.col("source").alias("path"), "table_name").distinct())
+    # One row for each table, unless its parts differ.
+    columns: dict[str, list[str]] = {}
+    for row in headers.select("table_name", "record").distinct().collect():
+        if row["table_name"] in columns:
+            raise DifferentHeaders(f"the parts of {row['table_name']!r} have different headers")
+        columns[row["table_name"]] = row["record"]
+
+    data = records.where("not is_header")
+    names = headers.select("table_name", F.col("record").alias("header")).distinct()
+    values = data.join(F.broadcast(names), "table_name").select(
+        F.col("table_name").alias("object_key"), F.col("number").alias("record_number"), "record",
+        F.posexplode("header").alias("index", "column_name"),
+    ).select("object_key", "record_number", (F.col("index") + 1).alias("column_position"), "column_name",
+             F.get("record", F.col("index")).alias("value"))
+    types = {(row["object_key"], row["column_position"]): row["type"]
+             for row in infer_column_types(values, detect_datetime_columns(values)).collect()}
+
+    report = []
+    for table_name, header in sorted(columns.items()):
+        unique = distinct_names(header)
+        plans = [ColumnPlan(i, name, types.get((table_name, i), "string")) for i, name in enumerate(unique, 1)]
+        target = f"{warehouse.rstrip('/')}/{table_name}"
+        data.where(F.col("table_name") == table_name).select(
+            *(_column_expr(plan, None, False).alias(plan.name) for plan in plans)
+        ).write.mode("overwrite").parquet(target)
+        loaded = spark.read.parquet(target).toDF(*(f"c{plan.position}" for plan in plans))
+        rows, *filled = loaded.agg(F.count(F.lit(1)), *(F.count(name) for name in loaded.columns)).first()
+        report += [(table_name, plan.position, plan.name, plan.type, rows, count)
+                   for plan, count in zip(plans, filled, strict=True)]
+    return spark.createDataFrame(report, FOLDER_REPORT_SCHEMA)

@@ -63,7 +63,7 @@ def colliding_table_names(discovered: DataFrame) -> DataFrame:
 LONE_RETURN = re.compile(r"\r(?!\n)")
 
 
-def _split_records(body: str | None) -> list[list[str]] | None:
+def split_records(body: str | None) -> list[list[str]] | None:
     """Records of one body; cells may have any length, and a lone carriage return is data."""
     if body is None:
         return None
@@ -77,7 +77,7 @@ def _split_records(body: str | None) -> list[list[str]] | None:
 
 @F.pandas_udf(ArrayType(ArrayType(StringType())))
 def _records_of(bodies: pd.Series) -> pd.Series:
-    return bodies.map(_split_records)
+    return bodies.map(split_records)
 
 
 #: Records of each CSV body (header first); empty lines are skipped.  Marked so that Spark

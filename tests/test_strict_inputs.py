@@ -9,13 +9,13 @@ import pytest
 
 from clicktrail.functions.json import json_object_entries, json_text_fields
 from clicktrail.operators.marts import left_join_skipping_null_keys
-from clicktrail.sources.landing import _split_records
+from clicktrail.sources.landing import split_records
 
 
 def test_csv_cells_of_any_length_and_lone_returns():
     long = "x" * 200_000
-    assert _split_records(f"a,b\n1,{long}\n") == [["a", "b"], ["1", long]]
-    assert _split_records("a,b\r\n1,x\ry\r\n") == [["a", "b"], ["1", "x\ry"]]
+    assert split_records(f"a,b\n1,{long}\n") == [["a", "b"], ["1", long]]
+    assert split_records("a,b\r\n1,x\ry\r\n") == [["a", "b"], ["1", "x\ry"]]
 
 
 @pytest.mark.parametrize("payload, value", [
