@@ -13,8 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators import approx, checks, ingest, insights, marts, quality, staging, timeline
-from clicktrail.plans import load, refresh
+from clicktrail.operators import (
+    approx, checks, ingest, insights, marts, quality, search_quality, staging, timeline,
+)
+from clicktrail.plans import load, refresh, upkeep
 from clicktrail.plans.models import build_models, stage
 from clicktrail.session import fresh_folder
 from clicktrail.sources import landing
@@ -159,6 +161,57 @@ def top_documents(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return insights.top_documents(read_table(spark, root, "click_log"), n)
 
 
+# --- how well searches are served ----------------------------------------------------
+
+
+def zero_result_queries(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The most frequent queries without results, per week."""
+    return search_quality.zero_result_queries(stg_searches(spark, root), n)
+
+
+def search_quality_by_query(spark: SparkSession, root: str) -> DataFrame:
+    """Searches, click rate and mean reciprocal rank of each query."""
+    return search_quality.search_quality_by_query(stg_searches(spark, root), stg_clicks(spark, root))
+
+
+def split_test_results(spark: SparkSession, root: str) -> DataFrame:
+    """Click rate, its error and mean reciprocal rank of each split-test version."""
+    return search_quality.split_test_results(stg_searches(spark, root), stg_clicks(spark, root))
+
+
+def search_latency_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Response-time percentiles per date and query pipeline."""
+    return search_quality.search_latency_by_day(stg_searches(spark, root))
+
+
+def query_reformulations(spark: SparkSession, root: str) -> DataFrame:
+    """What people search next after a query without a click, and whether that worked."""
+    return search_quality.query_reformulations(stg_searches(spark, root), stg_clicks(spark, root))
+
+
+def bot_traffic_share(
+    spark: SparkSession, root: str, bot_visit: str = search_quality.MONITORING_VISIT
+) -> DataFrame:
+    """Share of each day's events that comes from the monitoring visit."""
+    staged = stage(read_logs(spark, root))
+    events = timeline.event_stream(staged.searches, staged.clicks, staged.custom_events)
+    return search_quality.bot_traffic_share(events, bot_visit)
+
+
+def attribute_anonymous_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events without a user, with the user last known for their visitor."""
+    staged = stage(read_logs(spark, root))
+    return search_quality.attribute_anonymous_events(staged.searches, staged.clicks, staged.custom_events)
+
+
+# --- upkeep of the raw logs ----------------------------------------------------------
+
+
+def deduplicate_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Write the event logs anew with one row per event; one report row per event."""
+    return upkeep.deduplicate_logs(spark, read_logs(spark, root), fresh_folder(spark, "clean-logs"))
+
+
 # --- quality -------------------------------------------------------------------------
 
 

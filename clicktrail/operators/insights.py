@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.numeric import percentage, round_half_even
+from clicktrail.operators.ranges import top_by_dense_rank
 
 RATE_COLUMNS = [
     "search_date",
@@ -109,14 +110,7 @@ def click_rate_by_join(
 
 
 def _top_by_dense_rank(scored: DataFrame, score: str, n: int, tie_break: str) -> DataFrame:
-    # Top-k by dense rank over a global ordering.  Spark inserts a partial
-    # rank-limit before the single-partition exchange, so only candidate rows move.
-    rank = F.dense_rank().over(Window.orderBy(F.col(score).desc()))
-    return (
-        scored.withColumn("rnk", rank.cast("bigint"))
-        .where(F.col("rnk") <= n)
-        .orderBy(F.col(score).desc(), F.col(tie_break))
-    )
+    return top_by_dense_rank(scored, score, n).orderBy(F.col(score).desc(), F.col(tie_break))
 
 
 def top_users_by_source(

@@ -32,6 +32,14 @@ JOBS = {
     "click_rate_by_join": lambda spark, root: jobs.click_rate_by_join(spark, root, as_of=AS_OF),
     "top_users_by_source": jobs.top_users_by_source,
     "top_documents": jobs.top_documents,
+    "zero_result_queries": jobs.zero_result_queries,
+    "search_quality_by_query": jobs.search_quality_by_query,
+    "split_test_results": jobs.split_test_results,
+    "search_latency_by_day": jobs.search_latency_by_day,
+    "query_reformulations": jobs.query_reformulations,
+    "bot_traffic_share": jobs.bot_traffic_share,
+    "attribute_anonymous_events": jobs.attribute_anonymous_events,
+    "deduplicate_logs": jobs.deduplicate_logs,
     "orphan_clicks": jobs.orphan_clicks,
     "json_key_coverage": jobs.json_key_coverage,
     "check_not_null": jobs.check_not_null,
