@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|title|textarea|noscript|template|svg|iframe|select|object)\b[^>]*"
     r"(?:/>|(?:>.*?(?:</\1\s*>|\Z))|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)",
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|=|[^<>=]+)*+)(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 #: Elements inside a block of text.
@@ -38,21 +39,34 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Elements that hold one block rather than a group of blocks.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption td th".split())
 
+#: Elements between two blocks after which they count as unrelated.
+FAR = 200
+
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button".split())
+#: Whole class names, ids and roles of boilerplate, and what longer ones such as ``site-footer`` end in.
 BOILERPLATE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer"
-    r"|header|login|masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related"
-    r"|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+    r"(?:ads?|advert\w*)(?:[-_]\S*)?|(?:\S+[-_])?(?:banner|breadcrumbs?|comments?|footer|header|menu|nav"
+    r"|navbar|navigation|newsletter|pagination|popup|sidebar|toolbar|widget)"
+    r"|consent|cookies?|disclaimer|login|masthead|modal|notice|promo\w*|related|respond|share|sharing|social"
+    r"|sponsor\w*|subscribe"
 )
 CONTENT_NAMES = re.compile(r"(?<![a-z])(article|body|content|entry|main|post|story|text)(?![a-z])")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
+class Holder(NamedTuple):
+    """An element that holds a group of blocks, and those around it."""
+
+    number: int
+    depth: int
+    around: Holder | None
+
+
 @dataclass
 class Region:
-    """Neighbouring blocks of one container, either mostly links or mostly text."""
+    """Neighbouring blocks of one container with equal evidence, either mostly links or mostly text."""
 
-    path: tuple[int, ...]
+    holder: Holder
     evidence: float
     links: bool
     blocks: list[str] = field(default_factory=list)
@@ -64,7 +78,7 @@ def evidence_of(tag: str, attributes: str, in_article: bool) -> float:
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
         return -6.0
     names = " ".join(NAMES.findall(attributes)).lower() if attributes else ""
-    if names and BOILERPLATE_NAMES.search(names):
+    if any(map(BOILERPLATE_NAMES.fullmatch, names.replace('"', " ").replace("'", " ").split())):
         return -6.0
     if tag in ("article", "main"):
         return 4.0
@@ -74,8 +88,9 @@ def evidence_of(tag: str, attributes: str, in_article: bool) -> float:
 def regions_of(page: str) -> list[Region]:
     """The page's regions of text in page order."""
     regions: list[Region] = []
-    # Open elements: name, number, evidence gathered so far, whether inside an article.
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    # Open elements: name, holder, evidence gathered so far, whether inside an article.
+    stack: list[tuple[str, Holder, float, bool]] = [("", Holder(0, 0, None), 0.0, False)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked = written = count = 0
     link_depth = 0
@@ -84,10 +99,10 @@ def regions_of(page: str) -> list[Region]:
         nonlocal linked, written
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            holders = [e for e in stack if e[0] not in LEAVES]
-            path, links = tuple(e[1] for e in holders), 2 * linked > written
-            if not regions or regions[-1].path != path or regions[-1].links != links:
-                regions.append(Region(path, stack[-1][2], links))
+            _, holder, evidence, _ = stack[-1]
+            key = (holder.number, evidence, 2 * linked > written)
+            if not regions or (regions[-1].holder.number, regions[-1].evidence, regions[-1].links) != key:
+                regions.append(Region(holder, *key[1:]))
             regions[-1].blocks.append(text)
             regions[-1].characters += len(text)
         pieces.clear()
@@ -116,19 +131,27 @@ def regions_of(page: str) -> list[Region]:
         elif closing:
             flush()
             link_depth = 0
-            names = [e[0] for e in stack]
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag):]
+            while opened[tag]:
+                name = stack.pop()[0]
+                opened[name] -= 1
+                if name == tag:
+                    break
         else:
             flush()
             link_depth = 0
             if tag in SELF_CLOSING and stack[-1][0] == tag:
                 stack.pop()
+                opened[tag] -= 1
             if tag not in VOID:
                 count += 1
-                _, _, evidence, in_article = stack[-1]
+                _, holder, evidence, in_article = stack[-1]
                 own = evidence_of(tag, match[4], in_article)
-                stack.append((tag, count, evidence + own, in_article or tag in ("article", "main")))
+                if tag not in LEAVES:
+                    holder = Holder(count, holder.depth + 1, holder)
+                # Boilerplate in the middle of an article is boilerplate all the same.
+                evidence = own + (min(evidence, 0.0) if own < 0 else evidence)
+                stack.append((tag, holder, evidence, in_article or tag in ("article", "main")))
+                opened[tag] += 1
     take(page[place:])
     flush()
     return regions
@@ -141,9 +164,20 @@ def preference(region: Region) -> float:
 
 
 def tie(a: Region, b: Region) -> float:
-    """Cost of giving two regions different labels: more if they share a close ancestor."""
-    shared = sum(1 for x, y in zip(a.path, b.path, strict=False) if x == y)
-    return 1.5 / (1 + len(a.path) + len(b.path) - 2 * shared)
+    """Cost of giving two regions different labels: more if they share a close ancestor.
+
+    Beyond ``FAR`` steps between them it is too small to matter.
+    """
+    x, y, steps = a.holder, b.holder, 0
+    while x.number != y.number:
+        if steps == FAR:
+            return 0.0
+        if x.depth >= y.depth:
+            x = x.around
+        else:
+            y = y.around
+        steps += 1
+    return 1.5 / (1 + steps)
 
 
 def content_side(preferences: list[float], ties: list[tuple[int, int, float]]) -> set[int]:
@@ -203,11 +237,15 @@ def main_text(page: str) -> str:
     ties = [(i, i + 1, tie(regions[i], regions[i + 1])) for i in range(len(regions) - 1)]
     nearest: dict[int, int] = {}
     for i, region in enumerate(regions):  # the last region before it in the same container
-        holder = region.path[-1]
+        holder = region.holder.number
         if nearest.get(holder, i - 1) != i - 1:
             ties.append((nearest[holder], i, tie(regions[nearest[holder]], region)))
         nearest[holder] = i
     content = content_side([preference(region) for region in regions], ties)
+    if not content:
+        # A page of nothing but short text is its own content.
+        content = {i for i, region in enumerate(regions) if region.evidence >= 0 and not region.links
+                   and any(map(str.isalnum, "".join(region.blocks)))}
     return "\n\n".join(block for i in sorted(content) for block in regions[i].blocks)
 
 

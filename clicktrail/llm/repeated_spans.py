@@ -193,12 +193,19 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array([row[i] for row in rows], pa.int64()) for i in range(5)], names=names)
 
-    size, anchor = 0, None
+    size, anchor, places = 0, None, set()
     for batch in batches:
         for row in batch.to_pylist():
-            if size >= CHUNK and row["anchor"] != anchor:
-                yield solve()
-                held, size = [], 0
+            if row["anchor"] != anchor:
+                places.clear()
+                if size >= CHUNK:
+                    yield solve()
+                    held, size = [], 0
+            # Repeated rows bring the same segment again, which is no earlier place.
+            place = row["id"], row["copy"], row["start"]
+            if place in places:
+                continue
+            places.add(place)
             held.append(row)
             size, anchor = size + len(row["bytes"]), row["anchor"]
     if held:

@@ -70,6 +70,16 @@ def test_a_passage_between_many_different_texts_is_spread_over_tasks(spark, monk
     assert found == removed_by_hand(rows)
 
 
+def test_a_repeated_row_is_no_earlier_document(spark):
+    chance = random.Random(9)
+    text = lambda n: "".join(chance.choices("abcdefgh ", k=n))
+    shared = text(130)
+    rows = [(1, text(90) + shared + text(90)), (2, text(80) + shared + text(70)), (3, None), (None, text(200))]
+    found = {(r.doc_id, r.n_removed) for r in drop_repeated_spans(
+        spark.createDataFrame([*rows, rows[0], rows[0]], SCHEMA)).collect()}
+    assert found == {(1, 0), (2, 130), (3, 0), (None, 0)}
+
+
 def test_near_duplicates_share_a_group(spark):
     chance = random.Random(5)
     text = [f"w{chance.randint(0, 10**6)}" for _ in range(300)]

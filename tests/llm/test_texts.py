@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+import time
 from collections import Counter
 from itertools import product
 
@@ -114,6 +115,35 @@ def test_main_text_of_small_pages(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>{0}</p><p class='advert'>Buy our new phone today.</p><p>{0}</p></article>", "{0}\n\n{0}"),
+    ("<article><p class=related>More of this</p><p>{0}</p><p>{0}</p></article>", "{0}\n\n{0}"),
+    ("<p>No.</p>", "No."),
+    ("<article><p>{0}</p><p class='share-of-market'>Their share grew to a third.</p></article>",
+     "{0}\n\nTheir share grew to a third."),
+    ("<div class='site-footer'>{0}</div>", ""),
+])
+def test_each_block_is_judged_by_its_own_evidence(page, text):
+    long = "The old bridge was closed for repairs after the flood, and people took the ferry instead. " * 2
+    assert main_text.main_text(page.format(long.strip())) == text.format(long.strip())
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<div>word ", '<a ="', "<div></p>", "<a href='"])
+def test_long_broken_pages_take_seconds(broken):
+    start = time.process_time()
+    main_text.main_text("<p>begin</p>" + broken * (1_000_000 // len(broken)) + '"')
+    assert time.process_time() - start < 20
+
+
+def test_pages_without_text_and_empty_tables(spark):
+    schema = "page_id long, url string, html string, text string"
+    rows = [(1, "u", None, "other"), (None, None, "", None), (2, "v", "<p>No.</p>", "x"), (2, "v", "<p>No.</p>", "x")]
+    table = spark.createDataFrame(rows, schema)
+    found = sorted(map(tuple, main_text.extract_main_text(table).collect()), key=str)
+    assert found == [(1, "u", "", 0), (2, "v", "No.", 3), (2, "v", "No.", 3), (None, None, "", 0)]
+    assert main_text.extract_main_text(table.limit(0)).count() == 0
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = [None, *TEXTS, *made_up_texts(60), "one two three " * 40, "a b c\na b c\n\n \nx"]
     rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
