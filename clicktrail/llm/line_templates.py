@@ -2,13 +2,13 @@
 
 Lines are parsed by a tree of fixed depth: first by their number of words, then by their
 leading words.  Words with digits are variable fields from the start.  Within a leaf of the
-tree, a word stays part of the template if enough documents have it at that place; any other
-word is a variable field too.  The lines of a leaf that then read alike share a template, and
+tree, a later word stays part of the template if enough documents have it at that place; any
+other word is a variable field too.  The lines of a leaf that then read alike share a template, and
 a template found in many documents is boilerplate: every document but the first loses it.
 Equal long lines are copied passages and go from the second document on.
 
-For templates, only leaves that many documents reach are looked at, and equal lines are counted once, so a
-line that a third of all documents have is one row after the first aggregation.
+Lines are counted by fingerprints; the wording is read only where a leaf is busy, once for each
+distinct line, so a line that a third of all documents have is one row there.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ DEPTH = 3
 LEAST_DOCUMENTS = 10
 #: A line of more words is a passage, dropped wherever an earlier document has it too.
 PASSAGE_WORDS = 50
-#: Share of a template's words that may be variable fields.
+#: Share of the words after the leading ones that may be variable fields.
 MOST_FIELDS = 0.5
 DIGIT = re.compile(r"\d")
 
@@ -47,86 +47,93 @@ def number_of(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - 2**63
 
 
-def _parse(ids: list, texts: list[str]) -> list[list]:
+def _parse(ids: list, copies: list[int], texts: list[str]) -> list[list]:
     rows = []
-    for doc_id, text in zip(ids, texts, strict=True):
+    for doc_id, copy, text in zip(ids, copies, texts, strict=True):
         for place, line in enumerate(text.split("\n")):
             if words := mask(line):
                 masked = " ".join(words)
                 leaf = f"{len(words)} {' '.join(words[:DEPTH])}"
                 passage = number_of(line) if len(words) > PASSAGE_WORDS else None
-                rows.append((doc_id, place, number_of(leaf), number_of(masked), masked, passage))
-    return [[row[i] for row in rows] for i in range(6)]
+                rows.append((doc_id, copy, place, number_of(leaf), number_of(masked), masked, passage))
+    return [[row[i] for row in rows] for i in range(7)]
+
+
+#: What tells documents apart, as those of different texts may share an id.
+DOCUMENT = ["doc_id", "copy"]
 
 
 def copied_passages(lines: DataFrame) -> DataFrame:
-    """``doc_id, place`` of passages that a document of smaller id has too; ``lines`` has
-    ``doc_id, place, passage``."""
-    passages = lines.where(F.col("passage").isNotNull()).select("doc_id", "place", "passage")
-    copied = passages.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    copied = copied.where(F.col("first_id") != F.col("last_id")).select("passage", "first_id")
-    return passages.join(copied, "passage").where(F.col("doc_id") != F.col("first_id")).select("doc_id", "place")
+    """``doc_id, copy, place`` of passages that an earlier document has too; ``lines`` has
+    these columns and ``passage``."""
+    document = F.struct(*DOCUMENT)
+    passages = lines.where(F.col("passage").isNotNull()).select(*DOCUMENT, "place", "passage")
+    copied = passages.groupBy("passage").agg(F.min(document).alias("first"), F.max(document).alias("last"))
+    copied = copied.where(F.col("first") != F.col("last")).select("passage", "first")
+    return passages.join(copied, "passage").where(document != F.col("first")).select(*DOCUMENT, "place")
 
 
 def recurring_forms(lines: DataFrame, least_documents: int) -> DataFrame:
-    """Line forms of recurring templates, as ``form`` and ``first_id``, the smallest id of a
-    document with the template.  ``lines`` has ``doc_id, leaf, form, masked``."""
-    documents_of = lambda *keys: (
-        lines.select(*keys, "doc_id").distinct().groupBy(*keys)
-    )
-    busy = documents_of("leaf").count().where(F.col("count") >= least_documents).select("leaf")
-    # Equal lines become one row with the number of their documents.
-    forms = (
-        lines.join(busy, "leaf").groupBy("leaf", "form", "doc_id").agg(F.first("masked").alias("masked"))
-        .groupBy("leaf", "form").agg(F.first("masked").alias("masked"), F.count("*").alias("documents"),
-                                     F.min("doc_id").alias("first_id"))
-    )
-    words = forms.select("leaf", "form", "documents", F.posexplode(F.split("masked", " ")).alias("place", "word"))
-    steady = (
-        words.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("documents"))
-        .where((F.col("documents") >= least_documents) & (F.col("word") != FIELD))
-        .select("leaf", "place", "word", F.lit(True).alias("steady"))
-    )
-    # One row for each form: the fingerprint of its template and the number of fields in it.
-    templates = (
-        words.join(steady, ["leaf", "place", "word"], "left")
-        .groupBy("leaf", "form").agg(
-            F.sum(F.when(F.col("steady"), F.xxhash64("place", "word").cast("decimal(38,0)"))
-                  .otherwise(F.lit(0).cast("decimal(38,0)"))).alias("template"),
-            F.avg(F.when(F.col("steady"), 0.0).otherwise(1.0)).alias("fields"),
-        )
-        .where(F.col("fields") <= MOST_FIELDS)
-    )
-    joined = forms.select("leaf", "form", "documents", "first_id").join(templates, ["leaf", "form"])
+    """Line forms of recurring templates, as ``form`` and ``first``, the first document with the
+    template.  ``lines`` has ``doc_id, copy, leaf, form, masked``."""
+    document = F.struct(*DOCUMENT)
+    in_documents = lines.select("leaf", "form", *DOCUMENT).distinct()
+    forms = in_documents.groupBy("leaf", "form").agg(F.count(F.lit(1)).alias("documents"))
+    # No template of another leaf can be in enough documents.
+    busy = forms.groupBy("leaf").agg(F.sum("documents").alias("most")).where(
+        F.col("most") >= least_documents).select("leaf")
+    wording = lines.groupBy("leaf", "form").agg(F.first("masked").alias("masked")).join(busy, "leaf").select(
+        "leaf", "form", F.split("masked", " ").alias("words"))
+    folder = fresh_folder(lines.sparkSession, "line-forms")
+    wording.join(forms, ["leaf", "form"]).select(
+        "leaf", "form", "documents", F.greatest(F.size("words") - DEPTH, F.lit(0)).alias("later"),
+        F.transform(F.slice("words", DEPTH + 1, F.greatest(F.size("words"), F.lit(1))),
+                    lambda word: F.when(word != FIELD, F.xxhash64(word))).alias("words"),
+    ).write.parquet(folder)
+    forms = lines.sparkSession.read.parquet(folder)
+
+    words = forms.select("leaf", "form", "documents", F.posexplode("words").alias("place", "word")).where(
+        F.col("word").isNotNull())
+    steady = words.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("most")).where(
+        F.col("most") >= least_documents).select("leaf", "place", "word")
+    kept = words.select("leaf", "form", "place", "word").join(steady, ["leaf", "place", "word"]).groupBy(
+        "leaf", "form").agg(
+        F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("template"), F.count(F.lit(1)).alias("steady"))
+    # Lines without later words are told apart by their leaf alone.
+    templates = forms.select("leaf", "form", "later").join(kept, ["leaf", "form"], "left").where(
+        F.col("later") - F.coalesce("steady", F.lit(0)) <= MOST_FIELDS * F.col("later")
+    ).select("leaf", "form", F.coalesce("template", F.lit(0).cast("decimal(38,0)")).alias("template"))
+    # A document may have several forms of one template and counts once.
     recurring = (
-        joined.groupBy("leaf", "template")
-        .agg(F.sum("documents").alias("all_documents"), F.min("first_id").alias("first_id"))
-        .where(F.col("all_documents") >= least_documents)
+        in_documents.join(templates, ["leaf", "form"]).select("leaf", "template", *DOCUMENT).distinct()
+        .groupBy("leaf", "template").agg(F.count(F.lit(1)).alias("documents"), F.min(document).alias("first"))
+        .where(F.col("documents") >= least_documents)
     )
-    return joined.select("leaf", "form", "template").join(recurring, ["leaf", "template"]).select("form", "first_id")
+    return templates.join(recurring, ["leaf", "template"]).select("form", "first")
 
 
 def boilerplate_lines(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     least_documents: int = LEAST_DOCUMENTS,
 ) -> DataFrame:
-    """``doc_id`` and ``dropped``, the places of its lines that boilerplate templates cover or
-    that are passages of an earlier document.
+    """``doc_id, copy`` (a hash of the text) and ``dropped``, the places of its lines that
+    boilerplate templates cover or that are passages of an earlier document.
 
     Documents without such lines are left out.  The first document of a template or passage,
-    by id, keeps its lines, so no wording disappears from the corpus.  Documents that share an id
-    count as one.  Documents without an id keep every line and count for no template.
+    by id, keeps its lines, so no wording disappears from the corpus.  Repeated rows count as one
+    document; different texts that share an id are documents of their own.  Documents without an
+    id keep every line and count for no template.
     """
-    texts = documents.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
-    schema = with_types_of(texts, ["doc_id"], "place int, leaf long, form long, masked string, passage long")
+    text = whole_text(text_column)
+    texts = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
+    schema = with_types_of(texts, DOCUMENT, "place int, leaf long, form long, masked string, passage long")
     folder = fresh_folder(documents.sparkSession, "lines")
     # Several steps read the parsed lines, so they are stored once.
     map_columns(texts.where(F.col("doc_id").isNotNull()), schema, _parse).write.parquet(folder)
     lines = documents.sparkSession.read.schema(schema).parquet(folder)
-    recurring = recurring_forms(lines, least_documents)
-    covered = lines.select("doc_id", "place", "form").join(recurring, "form").where(
-        F.col("doc_id") != F.col("first_id")).select("doc_id", "place")
-    return covered.unionByName(copied_passages(lines)).groupBy("doc_id").agg(
+    covered = lines.select(*DOCUMENT, "place", "form").join(recurring_forms(lines, least_documents), "form").where(
+        F.struct(*DOCUMENT) != F.col("first")).select(*DOCUMENT, "place")
+    return covered.unionByName(copied_passages(lines)).groupBy(*DOCUMENT).agg(
         F.collect_set("place").alias("dropped"))
 
 
@@ -145,9 +152,10 @@ def drop_boilerplate_lines(
     Nesting the row keeps its columns apart from the new ones.  A missing text stays missing.
     """
     dropped = boilerplate_lines(documents, id_column, text_column, least_documents)
-    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("doc_id"))
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("doc_id"),
+                            F.xxhash64(whole_text(text_column)).alias("copy"))
     text = F.col(f"row.{text_column}").cast("string")
-    return rows.join(dropped, "doc_id", "left").select(
+    return rows.join(dropped, DOCUMENT, "left").select(
         "row", without_lines(text, F.col("dropped")).alias("text"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped"),
     )

@@ -9,7 +9,7 @@ import random
 from collections import Counter
 
 from clicktrail.llm import repeated_spans
-from clicktrail.llm.line_templates import line_report
+from clicktrail.llm.line_templates import DEPTH, FIELD, LEAST_DOCUMENTS, line_report, mask
 from clicktrail.llm.near_duplicates import (
     LEAST_SIMILARITY, band_keys, document_frequencies, find_links, near_duplicate_groups, similarity,
 )
@@ -135,6 +135,54 @@ def test_recurring_templates_leave_all_but_the_first_document(spark):
     assert report[99].text is None
 
 
+def test_clean_lines_stay(spark):
+    word = lambda *numbers: "q" + "".join(chr(97 + n) for n in numbers)
+    opening = [(i, f"we ship the {word(i, 1)} {word(i, 2)} {word(i, 3)}") for i in range(12)]
+    # Five documents with two forms of one template each.
+    twice = [(20 + i, "\n".join(f"this page was last changed by {word(i, k)}" for k in (4, 5))) for i in range(5)]
+    notice = "all rights to these pages are reserved"
+    shared = [(40, f"a line\n{word(7, 7)} stays"), (40, f"another line of its own\n{notice}")]
+    notices = [(30 + i, notice) for i in range(10)]
+    rows = opening + twice + shared + notices + [(None, notice)]
+    left = Counter((r.doc_id, r.text) for r in line_report(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert left == Counter([*opening, *twice, shared[0], (40, "another line of its own"), notices[0], (None, notice)]
+                           + [(i, "") for i, _ in notices[1:]])
+    assert line_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def templates_by_hand(rows: list[tuple[int, str]], least: int) -> dict[int, str]:
+    """What line deduplication leaves, for lines of at most 50 words and unique ids."""
+    leaves: dict[tuple, dict[tuple, set]] = {}
+    for doc_id, text in rows:
+        for words in filter(None, map(mask, text.split("\n"))):
+            leaves.setdefault((len(words), *words[:DEPTH]), {}).setdefault(tuple(words), set()).add(doc_id)
+    first = {}
+    for forms in leaves.values():
+        steady = Counter()
+        for form, ids in forms.items():
+            steady.update({place: len(ids) for place in enumerate(form)})
+        templates: dict[tuple, list] = {}
+        for form in forms:
+            later = [w if w != FIELD and steady[i, w] >= least else None for i, w in enumerate(form)][DEPTH:]
+            if later.count(None) <= 0.5 * len(later):
+                templates.setdefault(tuple(later), []).append(form)
+        for same in templates.values():
+            ids = set().union(*(forms[form] for form in same))
+            if len(ids) >= least:
+                first.update(dict.fromkeys(same, min(ids)))
+    return {doc_id: "\n".join(line for line in text.split("\n")
+                              if first.get(tuple(mask(line)), doc_id) == doc_id) for doc_id, text in rows}
+
+
+def test_templates_equal_those_by_hand(spark):
+    chance = random.Random(13)
+    line = lambda: " ".join(chance.choices(["the", "old", "sea", "7", "x1", "wind"], weights=[9, 4, 2, 1, 1, 1],
+                                           k=chance.randint(0, 7)))
+    rows = [(i, "\n".join(line() for _ in range(chance.randint(1, 9)))) for i in range(150)]
+    left = {r.doc_id: r.text for r in line_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == templates_by_hand(rows, LEAST_DOCUMENTS) != dict(rows)
+
+
 def test_long_lines_stay_in_their_first_document_only(spark):
     long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(51))
     short = long.rsplit(" ", 1)[0]
