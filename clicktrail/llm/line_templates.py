@@ -7,8 +7,8 @@ other word is a variable field too.  The lines of a leaf that then read alike sh
 a template found in many documents is boilerplate: every document but the first loses it.
 Equal long lines are copied passages and go from the second document on.
 
-Lines are counted by fingerprints; the wording is read only where a leaf is busy, once for each
-distinct line, so a line that a third of all documents have is one row there.
+Lines are counted by fingerprints.  The wording of a line in a busy leaf is read again from the
+first document that has it, so a line that a third of all documents have is read once.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktrail.llm.rows import map_columns, whole_text, with_types_of
 from clicktrail.session import fresh_folder
@@ -52,11 +53,10 @@ def _parse(ids: list, copies: list[int], texts: list[str]) -> list[list]:
     for doc_id, copy, text in zip(ids, copies, texts, strict=True):
         for place, line in enumerate(text.split("\n")):
             if words := mask(line):
-                masked = " ".join(words)
                 leaf = f"{len(words)} {' '.join(words[:DEPTH])}"
                 passage = number_of(line) if len(words) > PASSAGE_WORDS else None
-                rows.append((doc_id, copy, place, number_of(leaf), number_of(masked), masked, passage))
-    return [[row[i] for row in rows] for i in range(7)]
+                rows.append((doc_id, copy, place, number_of(leaf), number_of(" ".join(words)), passage))
+    return [[row[i] for row in rows] for i in range(6)]
 
 
 #: What tells documents apart, as those of different texts may share an id.
@@ -73,23 +73,40 @@ def copied_passages(lines: DataFrame) -> DataFrame:
     return passages.join(copied, "passage").where(document != F.col("first")).select(*DOCUMENT, "place")
 
 
-def recurring_forms(lines: DataFrame, least_documents: int) -> DataFrame:
+def later_words(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """``leaf, form, documents, later`` and ``words``: fingerprints of the later words of each
+    line form, missing for fields, and their number.  ``forms`` names a ``line`` that has the form."""
+    line = F.struct("line.place", "leaf", "form", "documents")
+    wanted = forms.groupBy("line.doc_id", "line.copy").agg(F.collect_list(line).alias("wanted"))
+
+    def read(texts: list[str], wanted: list[list[dict]]) -> list[list]:
+        rows = []
+        for text, places in zip(texts, wanted, strict=True):
+            lines = text.split("\n")
+            for line in places:
+                words = mask(lines[line["place"]])[DEPTH:]
+                rows.append((line["leaf"], line["form"], line["documents"], len(words),
+                             [None if word == FIELD else number_of(word) for word in words]))
+        return [[row[i] for row in rows] for i in range(5)]
+
+    schema = StructType.fromDDL("leaf long, form long, documents long, later int, words array<long>")
+    # Repeated rows of a document would count its lines again.
+    return map_columns(texts.join(wanted, DOCUMENT).select("text", "wanted"), schema, read).dropDuplicates(
+        ["leaf", "form"])
+
+
+def recurring_forms(lines: DataFrame, texts: DataFrame, least_documents: int) -> DataFrame:
     """Line forms of recurring templates, as ``form`` and ``first``, the first document with the
-    template.  ``lines`` has ``doc_id, copy, leaf, form, masked``."""
+    template.  ``lines`` has ``doc_id, copy, place, leaf, form``, ``texts`` has ``doc_id, copy, text``."""
     document = F.struct(*DOCUMENT)
-    in_documents = lines.select("leaf", "form", *DOCUMENT).distinct()
-    forms = in_documents.groupBy("leaf", "form").agg(F.count(F.lit(1)).alias("documents"))
+    in_documents = lines.groupBy("leaf", "form", *DOCUMENT).agg(F.min("place").alias("place"))
+    forms = in_documents.groupBy("leaf", "form").agg(
+        F.count(F.lit(1)).alias("documents"), F.min(F.struct(*DOCUMENT, "place")).alias("line"))
     # No template of another leaf can be in enough documents.
     busy = forms.groupBy("leaf").agg(F.sum("documents").alias("most")).where(
         F.col("most") >= least_documents).select("leaf")
-    wording = lines.groupBy("leaf", "form").agg(F.first("masked").alias("masked")).join(busy, "leaf").select(
-        "leaf", "form", F.split("masked", " ").alias("words"))
     folder = fresh_folder(lines.sparkSession, "line-forms")
-    wording.join(forms, ["leaf", "form"]).select(
-        "leaf", "form", "documents", F.greatest(F.size("words") - DEPTH, F.lit(0)).alias("later"),
-        F.transform(F.slice("words", DEPTH + 1, F.greatest(F.size("words"), F.lit(1))),
-                    lambda word: F.when(word != FIELD, F.xxhash64(word))).alias("words"),
-    ).write.parquet(folder)
+    later_words(texts, forms.join(busy, "leaf")).write.parquet(folder)
     forms = lines.sparkSession.read.parquet(folder)
 
     words = forms.select("leaf", "form", "documents", F.posexplode("words").alias("place", "word")).where(
@@ -126,12 +143,12 @@ def boilerplate_lines(
     """
     text = whole_text(text_column)
     texts = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("copy"), text.alias("text"))
-    schema = with_types_of(texts, DOCUMENT, "place int, leaf long, form long, masked string, passage long")
+    schema = with_types_of(texts, DOCUMENT, "place int, leaf long, form long, passage long")
     folder = fresh_folder(documents.sparkSession, "lines")
     # Several steps read the parsed lines, so they are stored once.
     map_columns(texts.where(F.col("doc_id").isNotNull()), schema, _parse).write.parquet(folder)
     lines = documents.sparkSession.read.schema(schema).parquet(folder)
-    covered = lines.select(*DOCUMENT, "place", "form").join(recurring_forms(lines, least_documents), "form").where(
+    covered = lines.select(*DOCUMENT, "place", "form").join(recurring_forms(lines, texts, least_documents), "form").where(
         F.struct(*DOCUMENT) != F.col("first")).select(*DOCUMENT, "place")
     return covered.unionByName(copied_passages(lines)).groupBy(*DOCUMENT).agg(
         F.collect_set("place").alias("dropped"))
