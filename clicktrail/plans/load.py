@@ -280,12 +280,12 @@ def load_csv_folder(
         columns[row["table_name"]] = row["record"]
 
     data = records.where("not is_header")
-    names = headers.select("table_name", F.col("record").alias("header")).distinct()
-    values = data.join(F.broadcast(names), "table_name").select(
-        F.col("table_name").alias("object_key"), F.col("number").alias("record_number"), "record",
-        F.posexplode("header").alias("index", "column_name"),
-    ).select("object_key", "record_number", (F.col("index") + 1).alias("column_position"), "column_name",
-             F.get("record", F.col("index")).alias("value"))
+    # Cells beyond the header are typed too, but no column of the table asks for them.
+    values = data.select(
+        F.col("table_name").alias("object_key"), F.col("number").alias("record_number"),
+        F.posexplode("record").alias("index", "value"),
+    ).select("object_key", "record_number", (F.col("index") + 1).alias("column_position"),
+             F.lit("").alias("column_name"), "value").where(F.col("value").isNotNull())
     types = {(row["object_key"], row["column_position"]): row["type"]
              for row in infer_column_types(values, detect_datetime_columns(values)).collect()}
 
