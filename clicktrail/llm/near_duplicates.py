@@ -8,8 +8,8 @@ group.
 
 Equal texts are one node from the start.  Within a band's bucket every text is compared with
 one leader, which settles a large group of copies at a cost in proportion to its members.
-Further members then lead the texts that are not joined yet, until every two texts of a bucket
-are compared or in one group.
+What the leaders leave apart is compared in blocks, inside the tasks, so that every two texts
+of a bucket are compared or in one group.  The number of jobs does not grow with the buckets.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktrail.llm.rows import Remembered, map_columns, portions, whole_text
+from clicktrail.llm.rows import Remembered, map_columns, portions, small_parts, whole_text
 from clicktrail.session import checkpoint_root, fresh_folder
 
 SHINGLE = 5
@@ -35,13 +35,14 @@ BANDS, ROWS = 7, 3
 FEATURES = 2**17
 #: How much more a shingle of one document weighs than one that all documents have.
 RARITY = 0.25
-#: Members that lead one bucket in the same round.
-MOST_LEADERS = 64
+#: Characters of text in one block of a bucket, about; two blocks are compared in one group.
+BLOCK = 2_000_000
 
 #: Characters of text that are sampled at once, about.
 PORTION = 2_000_000
 
 Frequencies = tuple[np.ndarray, int]
+Shingles = tuple[np.ndarray, np.ndarray]
 WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,7 +57,7 @@ def mix(values: np.ndarray, seed: int) -> np.ndarray:
 _word_numbers = Remembered(xxhash.xxh3_64_intdigest)
 
 
-def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
+def shingles(text: str) -> Shingles:
     """Distinct shingles of a text and how often each occurs.
 
     A text of one to four words is a single shingle; a text without words has none.
@@ -121,9 +122,9 @@ def band_keys(texts: list[str], frequencies: Frequencies) -> list[list[int]]:
     return keys
 
 
-def similarity(a: str, b: str, frequencies: Frequencies) -> float:
-    """Weighted Jaccard similarity of two texts; 1 for two texts without words."""
-    (values_a, counts_a), (values_b, counts_b) = shingles(a), shingles(b)
+def set_similarity(a: Shingles, b: Shingles, frequencies: Frequencies) -> float:
+    """Weighted Jaccard similarity of two sets of shingles; 1 for two empty sets."""
+    (values_a, counts_a), (values_b, counts_b) = a, b
     if not len(values_a) and not len(values_b):
         return 1.0
     weights_a, weights_b = weights(values_a, counts_a, frequencies), weights(values_b, counts_b, frequencies)
@@ -132,6 +133,40 @@ def similarity(a: str, b: str, frequencies: Frequencies) -> float:
     return float(shared / (weights_a.sum() + weights_b.sum() - shared))
 
 
+def similarity(a: str, b: str, frequencies: Frequencies) -> float:
+    """Weighted Jaccard similarity of two texts; 1 for two texts without words."""
+    return set_similarity(shingles(a), shingles(b), frequencies)
+
+
+def links_within(
+    texts: list[str], labels: list[str], visiting: list[bool], frequencies: Frequencies, least: float,
+) -> list[tuple[int, int]]:
+    """Links between the visiting texts and all others that join the labels of similar texts.
+
+    A visiting text is held against all texts at once: the weights it shares with each are
+    summed over the shingles of the whole block.  Labels that are joined need no second link.
+    """
+    sets = [shingles(text) for text in texts]
+    owner = np.repeat(np.arange(len(texts)), [len(values) for values, _ in sets])
+    values = np.concatenate([values for values, _ in sets])
+    weight = weights(values, np.concatenate([counts for _, counts in sets]), frequencies)
+    totals = np.bincount(owner, weight, minlength=len(texts))
+    starts = np.searchsorted(owner, np.arange(len(texts) + 1))
+    distinct, place = np.unique(values, return_inverse=True)
+    own, links = np.zeros(len(distinct)), []
+    _, group = np.unique(labels, return_inverse=True)
+    for i in np.flatnonzero(visiting):
+        mine = slice(starts[i], starts[i + 1])
+        own[place[mine]] = weight[mine]
+        shared = np.bincount(owner, np.minimum(own[place], weight), minlength=len(texts))
+        own[place[mine]] = 0
+        similar = shared >= least * (totals[i] + totals - shared)
+        while len(apart := np.flatnonzero(similar & (group != group[i]))):
+            links.append((int(i), int(apart[0])))
+            group[group == group[apart[0]]] = group[i]
+    return links
+
+
 def document_frequencies(texts: DataFrame) -> Frequencies:
     """Documents of ``texts (text)`` by hashed shingle, at least 1 each, and their number.
 
@@ -144,9 +179,10 @@ def document_frequencies(texts: DataFrame) -> Frequencies:
 
         found, total = np.zeros(FEATURES, dtype=np.int64), 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found += 0 if not text else np.bincount(feature_of(shingles(text)[0]), minlength=FEATURES)
-                total += 1
+            total += batch.num_rows
+            for part in small_parts(batch):
+                values = [shingles(text)[0] for text in part.column(0).to_pylist()]
+                found += np.bincount(feature_of(np.concatenate(values)), minlength=FEATURES)
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays(
             [pa.array([*used.tolist(), -1], pa.int32()), pa.array([*found[used].tolist(), total], pa.int64())],
@@ -172,7 +208,9 @@ def linked(pairs: DataFrame, texts: DataFrame, frequencies: Broadcast, least: fl
     """The ``pairs (node, leader)`` whose texts are similar enough; ``texts`` has ``node, text``."""
 
     def compare(members: list, leaders: list, a: list[str], b: list[str]) -> list[list]:
-        kept = [i for i in range(len(members)) if similarity(a[i], b[i], _value(frequencies)) >= least]
+        sets = {text: shingles(text) for text in {*a, *b}}
+        kept = [i for i in range(len(members))
+                if set_similarity(sets[a[i]], sets[b[i]], _value(frequencies)) >= least]
         return [[members[i] for i in kept], [leaders[i] for i in kept]]
 
     leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
@@ -183,57 +221,58 @@ def linked(pairs: DataFrame, texts: DataFrame, frequencies: Broadcast, least: fl
     ).distinct()
 
 
-def find_links(
-    members: DataFrame, texts: DataFrame, frequencies: Broadcast, least: float,
-) -> DataFrame | None:
+def find_links(members: DataFrame, texts: DataFrame, frequencies: Broadcast, least: float) -> DataFrame:
     """Links ``(node, leader)`` that join all similar texts of ``members (node, bucket)``.
 
-    First every text is compared with one leader, the smallest of its buckets, which settles
-    most of a large group.  In each later round some members lead their bucket: they are
-    compared with all its members that carry another label, and then leave it.  Equal labels
-    mean linked texts, and a bucket is done when one label is left in it, so any two texts of
-    a bucket are compared or already joined.  The number of leaders grows from round to round
-    up to ``MOST_LEADERS``, which bounds the rows of a round.
+    Every text is compared with the leader, the smallest node, of each of its buckets.  Where
+    a bucket then holds texts of several groups, these are compared with each other.
     """
-    labels = members.select("node").distinct().withColumn("label", F.col("node"))
-    links, leaders = None, 0
-    while True:
-        named = members.join(labels, "node")
-        undone = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        named = named.join(undone.where(F.col("low") != F.col("high")).select("bucket"), "bucket").checkpoint()
-        if named.isEmpty():
-            return links
-        # The smallest member of each part of a bucket leads.
-        part = F.pmod(F.xxhash64("node"), F.lit(max(leaders, 1))).alias("part")
-        leading = named.groupBy("bucket", part).agg(
-            F.min("node").alias("leader"), F.min_by("label", "node").alias("leader_label"))
-        pairs = named.join(leading, "bucket").where(F.col("label") != F.col("leader_label")).select(
-            F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader"))
-        members = named.select("node", "bucket")
-        if leaders:
-            pairs = pairs.distinct()
-            members = members.join(
-                leading.select("bucket", F.col("leader").alias("node")), ["node", "bucket"], "left_anti")
-        else:
-            pairs = pairs.groupBy("node").agg(F.min("leader").alias("leader"))
-        found = linked(pairs.checkpoint(), texts, frequencies, least).checkpoint()
-        links = found if links is None else links.union(found)
-        labels = merged_labels(labels, links).checkpoint()
-        leaders = min(4 * leaders, MOST_LEADERS) or 1
-
-
-def merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels (node, label)`` after each label took over the smallest one it is linked to,
-    and that one's own."""
-    of_leader = labels.select(F.col("node").alias("leader"), F.col("label").alias("leader_label"))
-    lower = (
-        links.join(labels, "node").join(of_leader, "leader").where(F.col("label") != F.col("leader_label"))
-        .groupBy(F.greatest("label", "leader_label").alias("label"))
-        .agg(F.min(F.least("label", "leader_label")).alias("lower"))
+    leading = members.groupBy("bucket").agg(F.min("node").alias("leader"))
+    led = members.join(leading, "bucket").where(F.col("node") != F.col("leader")).checkpoint()
+    found = linked(led.select("node", "leader").distinct(), texts, frequencies, least).checkpoint()
+    labels = components(found)
+    named = led.join(labels, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("label"))
+    return found.union(linked_in_blocks(named, texts, frequencies, least)).checkpoint()
+
+
+def linked_in_blocks(named: DataFrame, texts: DataFrame, frequencies: Broadcast, least: float) -> DataFrame:
+    """Links between texts of different labels in the buckets of ``named (bucket, node, label)``.
+
+    The largest label of a bucket needs no comparison within itself.  All other texts are cut
+    into blocks that visit each other and the blocks of the largest label, so a group of two
+    blocks has bounded size, and few texts outside a large label mean few visits.
+    """
+    sized = named.join(texts.select("node", F.char_length("text").alias("size")), "node")
+    of_label = sized.groupBy("bucket", "label").agg(F.sum("size").alias("size"))
+    of_bucket = of_label.groupBy("bucket").agg(
+        F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("total"), F.count("*").alias("labels"),
+    ).where(F.col("labels") > 1).select(
+        "bucket", F.col("main.label").alias("main"),
+        F.ceil((F.col("total") - F.col("main.size")) / BLOCK).alias("others"),
+        F.ceil(F.col("main.size") / BLOCK).alias("mains"),
     )
-    further = lower.select(F.col("label").alias("lower"), F.col("lower").alias("lowest"))
-    lower = lower.join(further, "lower", "left").select("label", F.coalesce("lowest", "lower").alias("lower"))
-    return labels.join(lower, "label", "left").select("node", F.coalesce("lower", "label").alias("label"))
+    is_main, place = F.col("label") == F.col("main"), F.xxhash64("node")
+    block = F.when(is_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others"))
+    last = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    visits = (
+        named.join(of_bucket, "bucket").withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .where(F.col("block") != F.col("other"))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "node", "label", (F.col("block") < F.col("other")).alias("visiting"))
+    )
+
+    def compare(group):
+        import pyarrow as pa
+
+        nodes, *columns = (group[name].to_pylist() for name in ("node", "text", "label", "visiting"))
+        links = [sorted((nodes[i], nodes[j])) for i, j in links_within(*columns[:3], _value(frequencies), least)]
+        return pa.table({"node": pa.array([high for _, high in links], pa.string()),
+                         "leader": pa.array([low for low, _ in links], pa.string())})
+
+    return visits.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(
+        compare, "node string, leader string")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -299,11 +338,7 @@ def near_duplicate_groups(
     ).select("node", "text").write.parquet(folder)
     links = find_links(members, spark.read.schema("node string, text string").parquet(folder),
                        shared, least_similarity)
-    if links is None:
-        named = nodes.withColumn("component", F.lit(None).cast("string"))
-    else:
-        named = nodes.join(components(links), "node", "left")
-    named = named.withColumn("component", F.coalesce("component", "node"))
+    named = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = named.groupBy("component").agg(
         F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size"))
     return rows.select("doc_id", "node").join(

@@ -8,7 +8,7 @@ import os
 import random
 from collections import Counter
 
-from clicktrail.llm import repeated_spans
+from clicktrail.llm import near_duplicates, repeated_spans
 from clicktrail.llm.line_templates import DEPTH, FIELD, LEAST_DOCUMENTS, line_report, mask
 from clicktrail.llm.near_duplicates import (
     LEAST_SIMILARITY, band_keys, document_frequencies, find_links, near_duplicate_groups, similarity,
@@ -125,6 +125,27 @@ def test_groups_join_all_similar_texts_that_share_a_bucket(spark):
     assert {r.doc_id: r.group_id for r in near_duplicate_groups(documents).collect()} == group
 
 
+def test_blocks_of_a_bucket_give_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3_000)  # a few texts each
+    chance = random.Random(3)
+    word = lambda: f"w{chance.randint(0, 10**6)}"
+    rows = []
+    for size in (12, 3, 3, 1, 1, 1):  # groups of near copies in one bucket
+        text = [word() for _ in range(100)]
+        for _ in range(size):
+            rows.append((f"{len(rows):02}", " ".join([*text, word()]), len(rows) - len(rows) % 2 if size == 12 else len(rows)))
+    texts = spark.createDataFrame([row[:2] for row in rows], "node string, text string")
+    named = spark.createDataFrame([(1, node, f"{label:02}") for node, _, label in rows],
+                                  "bucket long, node string, label string")
+    shared = spark.sparkContext.broadcast(document_frequencies(texts.select("text")))
+    group = {node: f"{label:02}" for node, _, label in rows}
+    for high, low in near_duplicates.linked_in_blocks(named, texts, shared, 0.8).collect():
+        assert low < high and similarity(dict(r[:2] for r in rows)[low], dict(r[:2] for r in rows)[high], shared.value) >= 0.8
+        group = {node: group[low] if name == group[high] else name for node, name in group.items()}
+    sizes = sorted(Counter(group.values()).values())
+    assert sizes == [1, 1, 1, 3, 3, 12]
+
+
 def test_recurring_templates_leave_all_but_the_first_document(spark):
     names = ["ann", "bob", "cy", "dee"]
     rows = [(i, f"own{chr(97 + i)} line only {chr(98 + i)} here\nPosted by user{i} on day {i}\n"
