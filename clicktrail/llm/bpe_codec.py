@@ -34,7 +34,7 @@ PLAIN_RULES = {
     "split": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
 }
 #: Words and pieces whose ids a worker remembers, at most; encoding them anew is the main cost.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 400_000
 #: Added to the last character of a word, whose symbol differs from that inside a word.
 LAST = 0x1000
 
@@ -161,8 +161,12 @@ class BytePairCodec:
             if part in self._special:
                 ids.append(self._special[part])
             elif part:
-                for piece in self._split_word(part):
-                    ids.extend(self._pieces[piece])
+                pieces = self._split_word(part)
+                if len(pieces) == 1:  # remembered with its word
+                    ids.extend(self._pieces.get(pieces[0]) or self.encode_piece(pieces[0]))
+                else:
+                    for piece in pieces:
+                        ids.extend(self._pieces[piece])
         return struct.pack(f"<{len(ids)}I", *ids), " ".join(map(self.names.__getitem__, ids))
 
     def encode_and_decode(self, text: str) -> tuple[bytes, str]:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 #: Entries a worker's memory of already encoded words may hold before it starts afresh.
 REMEMBERED_WORDS = 250_000
+#: Characters of the longest word that is remembered, so that the memory has a bound in bytes.
+LONGEST_REMEMBERED = 64
 #: Bytes of a batch that are turned into Python values at once, about.
 PORTION_BYTES = 4_000_000
 
@@ -93,14 +95,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Remembered(dict):
-    """Results by word, computed on first sight; emptied when it reaches its bound."""
+    """Results by word, computed on first sight; emptied when it reaches its bound.
+
+    Long words, such as encoded data or text without spaces, are computed each time.
+    """
 
     def __init__(self, compute: Callable[[str], object], bound: int = REMEMBERED_WORDS):
         super().__init__()
         self._compute, self._bound = compute, bound
 
     def __missing__(self, word: str) -> object:
-        if len(self) >= self._bound:
-            self.clear()
-        value = self[word] = self._compute(word)
+        value = self._compute(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= self._bound:
+                self.clear()
+            self[word] = value
         return value

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -101,11 +102,12 @@ def _features(lexicon: Lexicon) -> TextFeatures:
 def text_features(lexicon: Lexicon):
     """A column function from a text to its features."""
 
-    @F.pandas_udf("array<double>")
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = _features(lexicon).measure
         for texts in batches:
-            yield pd.Series([measure(text) for text in texts], dtype=object)
+            # One text at a time becomes a Python value, so a batch takes little room.
+            yield pa.array([measure(text.as_py()) for text in texts], pa.list_(pa.float64()))
 
     return features
 
