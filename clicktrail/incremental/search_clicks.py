@@ -26,6 +26,7 @@ from clicktrail.incremental.storage import (
     overwrite_partitions,
     read_buckets,
     replace_buckets,
+    start_batch,
     touched_buckets,
 )
 from clicktrail.operators.staging import staged_condition
@@ -128,6 +129,7 @@ def merge_user_engagement(
     """
     if is_applied(spark, path, batch_id):
         return read_user_engagement(spark, path)
+    start_batch(spark, path, batch_id, buckets)
     append_state(spark, path, searches, clicks, batch_id)
     users = _searches_touched(spark, path, batch_id).select("user_id").distinct()
     all_searches = _state(spark, path, "searches")
@@ -191,6 +193,7 @@ def merge_daily_traffic(
     """Merge a batch of raw searches and clicks into the daily traffic table at ``path``."""
     if is_applied(spark, path, batch_id):
         return read_daily_traffic(spark, path)
+    start_batch(spark, path, batch_id, buckets)
     append_state(spark, path, searches, clicks, batch_id)
     dates = (
         _searches_touched(spark, path, batch_id)

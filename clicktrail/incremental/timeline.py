@@ -18,6 +18,7 @@ from clicktrail.incremental.storage import (
     mark_applied,
     read_buckets,
     replace_buckets,
+    start_batch,
     touched_buckets,
 )
 from clicktrail.operators import staging
@@ -59,6 +60,7 @@ def initialize_timeline(
     _stored(sequence_events(events, carry=("batch_id",)), buckets).write.mode(
         "overwrite"
     ).partitionBy("bucket").parquet(path)
+    start_batch(spark, path, batch_id, buckets)
     mark_applied(spark, path, batch_id)
     return read_timeline(spark, path)
 
@@ -88,6 +90,7 @@ def merge_timeline_events(
     event_details``) into the timeline at ``path``; an empty folder starts a new table."""
     if is_applied(spark, path, batch_id):
         return read_timeline(spark, path)
+    start_batch(spark, path, batch_id, buckets)
     new_events = events.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
         "bucket", bucket_of("visit", buckets=buckets)
     )

@@ -3,6 +3,8 @@ engagement, the visit timeline, and per-object CSV loads."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,18 +49,27 @@ def keep_visits_with_clicks(
     return _run(sink, checkpoint, once)
 
 
-def _merging(stream: DataFrame, checkpoint: str, once: bool, merge) -> StreamingQuery:
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge(batch, epoch_id + 1)  # batch 0 is reserved for an initial load
+def _for_each_batch(stream: DataFrame, checkpoint: str, once: bool, apply) -> StreamingQuery:
+    """Call ``apply(batch, batch_id)`` for each micro-batch.
+
+    Every stream counts its batches from 0, so the number given on starts with a hash of the
+    stream's identity.  That identity lives in the checkpoint: a restart from it repeats a batch
+    under its old number, while a stream with a new checkpoint never reuses the number of a
+    batch that an earlier stream, or an initial load, brought into the same table.
+    """
+    def numbered(batch: DataFrame, epoch_id: int) -> None:
+        identity = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_number = int(hashlib.sha256(identity.encode()).hexdigest()[:9], 16) + 1
+        apply(batch, (stream_number << 26) + epoch_id)
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint, once)
+    return _run(stream.writeStream.foreachBatch(numbered), checkpoint, once)
 
 
 def keep_keywords_summary(
     spark: SparkSession, keywords: DataFrame, table: str, checkpoint: str, once: bool = False
 ) -> StreamingQuery:
     """Upsert every micro-batch of keyword rows into the keyword summary at ``table``."""
-    return _merging(
+    return _for_each_batch(
         keywords, checkpoint, once, lambda batch, bid: merge_keywords_summary(spark, table, batch, bid)
     )
 
@@ -87,7 +98,7 @@ def keep_daily_traffic(
     spark: SparkSession, searches: DataFrame, clicks: DataFrame, table: str, checkpoint: str, once: bool = False
 ) -> StreamingQuery:
     """Keep exact daily distinct users, searches, clicks and clicking visitors at ``table``."""
-    return _merging(
+    return _for_each_batch(
         search_click_stream(searches, clicks),
         checkpoint,
         once,
@@ -99,7 +110,7 @@ def keep_user_engagement(
     spark: SparkSession, searches: DataFrame, clicks: DataFrame, table: str, checkpoint: str, once: bool = False
 ) -> StreamingQuery:
     """Keep exact per-user engagement at ``table``."""
-    return _merging(
+    return _for_each_batch(
         search_click_stream(searches, clicks),
         checkpoint,
         once,
@@ -122,7 +133,7 @@ def keep_visit_timeline(
         clicks.where(staged_condition("click_log")),
         custom_events.where(staged_condition("custom_event_log")),
     )
-    return _merging(
+    return _for_each_batch(
         events, checkpoint, once, lambda batch, bid: merge_timeline_events(spark, table, batch, bid)
     )
 
@@ -135,27 +146,31 @@ def _load_batch(spark: SparkSession, objects: DataFrame, warehouse: str, report:
     """Load one micro-batch of landing objects; report each CSV object's outcome.
 
     Objects whose table name an earlier object took (an earlier batch, or earlier in this
-    batch's arrival order) are reported as collisions and not loaded.  Table loads
-    overwrite and the report partition of the batch is replaced, so re-running a batch
-    gives the same tables and report.
+    batch's arrival order) are reported as collisions and not loaded.  An object without a
+    header is reported as ``empty``; it takes no table name.  Table loads overwrite and the
+    report partition of the batch is replaced, so re-running a batch gives the same tables and
+    report.
     """
     arriving = csv_objects(objects, prefix).withColumn("arrival", F.monotonically_increasing_id())
-    named = arriving.withColumn("table_name", table_name_of(F.col("object_key")))
-    first_in_batch = F.row_number().over(Window.partitionBy("table_name").orderBy("arrival")) == 1
+    named = arriving.withColumn("table_name", table_name_of(F.col("object_key"))).withColumn(
+        "is_empty", ~F.coalesce(F.col("body"), F.lit("")).rlike(r"[^\r\n]|\r(?!\n)"))
+    by_arrival = Window.partitionBy("table_name").orderBy("is_empty", "arrival")
+    first_in_batch = F.row_number().over(by_arrival) == 1
     named = named.withColumn("first_in_batch", first_in_batch)
     try:
         earlier = spark.read.parquet(report).where(
-            (F.col("batch_id") < batch_id) & (F.col("status") == "loaded")
+            (F.col("batch_id") != batch_id) & (F.col("status") == "loaded")
         ).select(F.col("table_name").alias("taken"))
     except AnalysisException:
         earlier = spark.createDataFrame([], "taken string")
     candidates = named.join(earlier, F.col("table_name") == F.col("taken"), "left_anti")
-    loadable = candidates.where("first_in_batch AND table_name <> ''").select("object_key", "last_modified", "size_bytes", "body")
+    loadable = candidates.where("first_in_batch AND NOT is_empty AND table_name <> ''").select("object_key", "last_modified", "size_bytes", "body")
     loaded = load_raw_files(spark, loadable, warehouse, prefix).withColumn("status", F.lit("loaded"))
     colliding = named.join(loadable.select("object_key"), "object_key", "left_anti").select(
         "table_name", "object_key",
         F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("columns"),
-        F.when(F.col("table_name") == "", "unnamed").otherwise("collision").alias("status"),
+        F.when(F.col("table_name") == "", "unnamed").when(F.col("is_empty"), "empty")
+        .otherwise("collision").alias("status"),
     )
     outcome = loaded.select(*LOAD_REPORT_COLUMNS).unionByName(colliding).withColumn(
         "batch_id", F.lit(batch_id).cast("bigint")
@@ -175,10 +190,12 @@ def keep_loading_csv_objects(
     once: bool = False,
 ) -> StreamingQuery:
     """Load CSV objects into ``<warehouse>/<table>`` as they arrive; outcomes go to ``report``."""
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        _load_batch(spark, batch, warehouse, report, prefix, epoch_id)
-
-    return _run(landing.writeStream.foreachBatch(apply), checkpoint, once)
+    return _for_each_batch(
+        landing,
+        checkpoint,
+        once,
+        lambda batch, bid: _load_batch(spark, batch, warehouse, report, prefix, bid),
+    )
 
 
 def read_load_report(spark: SparkSession, report: str) -> DataFrame:
