@@ -26,11 +26,13 @@ from clicktrail.operators.marts import mart_keywords_summary
 from clicktrail.operators.staging import stg_keywords
 
 SUMMARY_COLUMNS = ["keyword", "total_occurrences", "first_seen", "last_seen"]
+# Given to every read, since a table without rows has no file to take it from.
+SUMMARY_SCHEMA = "keyword string, total_occurrences bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
 DEFAULT_BUCKETS = 16
 
 
 def read_keywords_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
 
 
 def _summarised(keywords: DataFrame, batch_id: int, buckets: int) -> DataFrame:

@@ -33,6 +33,16 @@ from clicktrail.operators.staging import staged_condition
 
 ENGAGEMENT_COLUMNS = ["user_id", "total_searches", "total_clicks", "first_activity", "last_activity"]
 TRAFFIC_COLUMNS = ["date", "daily_active_users", "total_searches", "total_clicks", "unique_visitors"]
+# Given to every read, since a table or state without rows has no file to take them from.
+ENGAGEMENT_SCHEMA = (
+    "user_id string, total_searches bigint, total_clicks bigint, first_activity timestamp_ntz, "
+    "last_activity timestamp_ntz")
+TRAFFIC_SCHEMA = (
+    "date date, daily_active_users bigint, total_searches bigint, total_clicks bigint, unique_visitors bigint")
+STATE_SCHEMAS = {
+    "searches": "search_id string, user_id string, datetime timestamp_ntz, batch_id bigint",
+    "clicks": "search_id string, click_id string, visitor_id string, batch_id bigint",
+}
 DEFAULT_BUCKETS = 16
 
 
@@ -66,11 +76,12 @@ def append_state(spark: SparkSession, path: str, searches: DataFrame, clicks: Da
 
 
 def _state(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.parquet(_state_path(path, name)).drop("batch_id")
+    return spark.read.schema(STATE_SCHEMAS[name]).parquet(_state_path(path, name)).drop("batch_id")
 
 
 def _batch_state(spark: SparkSession, path: str, name: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(_state_path(path, name)).where(F.col("batch_id") == batch_id).drop("batch_id")
+    state = spark.read.schema(STATE_SCHEMAS[name]).parquet(_state_path(path, name))
+    return state.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def _searches_touched(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
@@ -86,7 +97,7 @@ def _searches_touched(spark: SparkSession, path: str, batch_id: int) -> DataFram
 
 
 def read_user_engagement(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ENGAGEMENT_COLUMNS)
+    return spark.read.schema(ENGAGEMENT_SCHEMA).parquet(path)
 
 
 def _engagement_of(searches: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -153,7 +164,7 @@ def merge_user_engagement(
 
 
 def read_daily_traffic(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TRAFFIC_COLUMNS)
+    return spark.read.schema(TRAFFIC_SCHEMA).parquet(path)
 
 
 def _traffic_of(searches: DataFrame, clicks: DataFrame) -> DataFrame:

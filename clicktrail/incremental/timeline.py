@@ -25,10 +25,14 @@ from clicktrail.operators import staging
 from clicktrail.operators.timeline import TIMELINE_COLUMNS, event_stream, sequence_events
 
 DEFAULT_BUCKETS = 64
+# Given to every read, since a table without rows has no file to take it from.
+TIMELINE_SCHEMA = (
+    "visit_id string, sequence_number bigint, datetime timestamp_ntz, event_type string, event_id string, "
+    "event_details string, time_diff_ms bigint")
 
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TIMELINE_COLUMNS)
+    return spark.read.schema(TIMELINE_SCHEMA).parquet(path)
 
 
 def _staged_events(searches: DataFrame, clicks: DataFrame, custom_events: DataFrame, batch_id: int) -> DataFrame:
