@@ -57,6 +57,12 @@ def eights(data: np.ndarray) -> np.ndarray:
     return values[:len(data)]
 
 
+def anchor_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes from each place on; ``words`` are its scattered ``eights``."""
+    count = len(words) - ANCHOR + 1
+    return scatter(scatter(words[:count] + words[8:8 + count] * np.uint64(3)) + words[16:16 + count])
+
+
 def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Segments of joined texts that end at ``ends``: index of the text, first and number of
     window starts, anchor and fingerprint of the whole segment."""
@@ -65,7 +71,7 @@ def segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
     words = scatter(eights(data))
     anchors = len(data) - ANCHOR + 1
-    hashes = scatter(scatter(words[:anchors] + words[8:8 + anchors] * np.uint64(3)) + words[16:16 + anchors])
+    hashes = anchor_hashes(words)
     places = np.arange(anchors, dtype=np.uint64)
     low = np.uint64(2**PLACE_BITS - 1)
     least = (hashes & ~low) | places
@@ -134,9 +140,36 @@ def same_prefix(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return classes
 
 
+def comparable(parts: list[bytes], anchors: np.ndarray) -> np.ndarray:
+    """Which segments may share a window with another one of the same anchor.
+
+    Half or more of a window's bytes outside its anchor lie on one side of it.  So segments that
+    share a window agree in ``(LENGTH - ANCHOR) // 2`` bytes before the anchor or after it.
+    """
+    data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+    lengths = np.array([len(part) for part in parts])
+    stops = np.cumsum(lengths)
+    hashes = anchor_hashes(scatter(eights(data))).view(np.int64)
+    places = np.flatnonzero(hashes == np.repeat(anchors, lengths)[:len(hashes)])
+    # The first such place in a segment is that of its anchor.
+    place = places[np.searchsorted(places, stops - lengths)]
+    side = (LENGTH - ANCHOR) // 2
+    weights = np.cumprod(np.full(side, ODD))
+    found = np.zeros(len(parts), dtype=bool)
+    for begin in (place - side, place + ANCHOR):
+        whole = np.flatnonzero((begin >= stops - lengths) & (begin + side <= stops))
+        around = data[begin[whole][:, None] + np.arange(side)].astype(np.uint64) @ weights
+        _, group, sizes = np.unique(
+            scatter(around) + anchors[whole].view(np.uint64), return_inverse=True, return_counts=True)
+        found[whole] |= sizes[group] > 1
+    return found
+
+
 def repeated_starts(parts: list[tuple[int, int, int, int, bytes]]) -> list[list[int]]:
     """For each segment ``(id, copy, start, windows, bytes)``, which of its windows also start
     earlier in one of the segments."""
+    if not parts:
+        return []
     data = np.frombuffer(b"\0".join(part[4] for part in parts), dtype=np.uint8)
     classes = same_prefix(data)
     lengths = np.array([len(part[4]) for part in parts])
@@ -187,9 +220,11 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[dict] = []
 
     def solve() -> pa.RecordBatch:
-        found = repeated_starts([(r["id"], r["copy"], r["start"], r["windows"], r["bytes"]) for r in held])
+        may_share = comparable([r["bytes"] for r in held], np.array([r["anchor"] for r in held]))
+        searched = [r for r, wanted in zip(held, may_share.tolist(), strict=True) if wanted]
+        found = repeated_starts([(r["id"], r["copy"], r["start"], r["windows"], r["bytes"]) for r in searched])
         rows = [(r["id"], r["copy"], r["start"], r["start"] + a, r["start"] + b + LENGTH)
-                for r, offsets in zip(held, found, strict=True) for a, b in runs(offsets)]
+                for r, offsets in zip(searched, found, strict=True) for a, b in runs(offsets)]
         return pa.RecordBatch.from_arrays(
             [pa.array([row[i] for row in rows], pa.int64()) for i in range(5)], names=names)
 
@@ -213,8 +248,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def removed_ranges(texts: DataFrame) -> DataFrame:
-    """Byte ranges to remove as ``id, copy, from, to``; ``texts`` has ``id, copy, text``."""
-    found = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(
+    """Byte ranges to remove as ``id, copy, from, to``; ``texts`` has ``doc_id, id, copy, text``."""
+    found = texts.where(F.octet_length("text") >= LENGTH).select("id", "copy", "text").mapInArrow(
         _segments_of, "id long, copy long, start long, windows long, anchor long, content long")
     repeated = found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     # Stored as a table: columns of numbers take far less room there than in a checkpoint.
@@ -222,8 +257,11 @@ def removed_ranges(texts: DataFrame) -> DataFrame:
     found.join(repeated, "anchor").write.parquet(folder)
     shared = texts.sparkSession.read.parquet(folder)
     place = F.struct("id", "copy", "start")
-    contents = shared.groupBy("anchor", "content").agg(
-        F.min(place).alias("first"), F.first("windows").alias("windows"))
+    # Read three times below, and much smaller than the segments.
+    folder = fresh_folder(texts.sparkSession, "segment-contents")
+    shared.groupBy("anchor", "content").agg(
+        F.min(place).alias("first"), F.first("windows").alias("windows")).write.parquet(folder)
+    contents = texts.sparkSession.read.parquet(folder)
     # Of equal segments all but the first go whole.
     copies = shared.join(contents.select("anchor", "content", "first"), ["anchor", "content"]).where(
         place != F.col("first")
@@ -234,11 +272,12 @@ def removed_ranges(texts: DataFrame) -> DataFrame:
     def with_texts(anchors: DataFrame) -> DataFrame:
         wanted = contents.join(anchors.select("anchor"), "anchor").groupBy("first.id", "first.copy").agg(
             F.collect_list(F.struct("first.start", "windows", "anchor")).alias("wanted"))
-        return texts.join(wanted, ["id", "copy"]).select("id", "copy", "text", "wanted")
+        # With all columns of the texts, this join can share its shuffle of them with the last one.
+        return texts.join(wanted, ["id", "copy"]).select("id", "copy", "text", "wanted", "doc_id")
 
     schema = with_types_of(shared, ["anchor", "id", "copy", "start", "windows"], "bytes binary")
 
-    def cut(ids: list, copies: list, texts: list[str], wanted: list[list[dict]]) -> list[list]:
+    def cut(ids: list, copies: list, texts: list[str], wanted: list[list[dict]], _: list) -> list[list]:
         rows = []
         for doc, copy, text, parts in zip(ids, copies, texts, wanted, strict=True):
             data = text.encode()
@@ -256,9 +295,9 @@ def removed_ranges(texts: DataFrame) -> DataFrame:
 
 def repeated_windows(parts: DataFrame) -> DataFrame:
     """``id, copy, from, to`` of each window that also starts earlier in one of the segments
-    ``wanted`` of ``parts (id, copy, text, wanted)``."""
+    ``wanted`` of ``parts (id, copy, text, wanted, doc_id)``."""
 
-    def fingerprints(ids: list, copies: list, texts: list[str], wanted: list[list[dict]]) -> list[list]:
+    def fingerprints(ids: list, copies: list, texts: list[str], wanted: list[list[dict]], _: list) -> list[list]:
         rows = []
         for doc, copy, text, segments_of in zip(ids, copies, texts, wanted, strict=True):
             data = text.encode()
@@ -289,7 +328,7 @@ def drop_repeated_spans(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST))).alias("id"),
         F.xxhash64(text).alias("copy"), text.alias("text"),
     )
-    ranges = removed_ranges(texts.select("id", "copy", "text")).groupBy("id", "copy").agg(
+    ranges = removed_ranges(texts).groupBy("id", "copy").agg(
         F.collect_set(F.struct("from", "to")).alias("ranges"))
     joined = texts.join(ranges, ["id", "copy"], "left").select("doc_id", "text", "ranges")
     schema = with_types_of(
