@@ -32,7 +32,7 @@ DEFAULT_BUCKETS = 16
 
 
 def read_keywords_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS)
 
 
 def _summarised(keywords: DataFrame, batch_id: int, buckets: int) -> DataFrame:

@@ -97,7 +97,7 @@ def _searches_touched(spark: SparkSession, path: str, batch_id: int) -> DataFram
 
 
 def read_user_engagement(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ENGAGEMENT_SCHEMA).parquet(path)
+    return spark.read.schema(ENGAGEMENT_SCHEMA).parquet(path).select(*ENGAGEMENT_COLUMNS)
 
 
 def _engagement_of(searches: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def merge_user_engagement(
 
 
 def read_daily_traffic(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TRAFFIC_SCHEMA).parquet(path)
+    return spark.read.schema(TRAFFIC_SCHEMA).parquet(path).select(*TRAFFIC_COLUMNS)
 
 
 def _traffic_of(searches: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ TIMELINE_SCHEMA = (
 
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TIMELINE_SCHEMA).parquet(path)
+    return spark.read.schema(TIMELINE_SCHEMA).parquet(path).select(*TIMELINE_COLUMNS)
 
 
 def _staged_events(searches: DataFrame, clicks: DataFrame, custom_events: DataFrame, batch_id: int) -> DataFrame:
