@@ -133,8 +133,8 @@ def infer_column_types(cells: DataFrame, detected: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     present = value.isNotNull()
-    stats = cells.groupBy(*_COLUMN_KEY).agg(
-        F.first("column_name").alias("column_name"),
+    # The name is a key, since text among the aggregates would make Spark sort all cells.
+    stats = cells.groupBy(*_COLUMN_KEY, "column_name").agg(
         F.count_if(present).alias("values"),
         F.count_if(present & value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull()).alias("ints"),
         F.count_if(present & value.rlike(_DECIMAL)).alias("decimals"),

@@ -5,15 +5,13 @@ Steps:
 1. List the CSV objects under the prefix and their table names; if two objects map to
    one table name, or an object has none, fail before any table is written.
 2. Parse every body once (one Spark pass, objects spread over tasks), apply the
-   missing-value tokens, and store the records under the checkpoint root, partitioned by
-   table name.  This cuts the lineage: the per-table writes below read their own
-   partition instead of re-parsing, and a lost executor only costs a partition re-read.
+   missing-value tokens, and store the records under the checkpoint root.
 3. Profile every (object, column) in one grouped pass: datetime detection over the first
-   100 values and type inference over all values.  Only this per-column plan, a few
-   rows per object, reaches the driver.
-4. Write each object's table (drop and replace: overwrite, schema included), several
-   writes at a time.  Each write selects typed columns from the stored records; no
-   shuffle is involved.
+   100 values and type inference over all values.
+4. Store the records again, apart by layout: the names and types of an object's columns.
+   Exports of one kind share a layout, so there are few, however many objects arrive.
+5. Write all tables of a layout with one Spark job, several layouts at a time, and move each
+   table to its place in the warehouse, where it replaces an earlier one, schema included.
 
 ``legacy_types=True`` reproduces the type and date rules of the earlier pandas-based
 loader (see ``legacy_column_types``) for tables that must match ones loaded before.
@@ -21,10 +19,11 @@ loader (see ``legacy_column_types``) for tables that must match ones loaded befo
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators.ingest import (
@@ -45,10 +44,12 @@ from clicktrail.sources.landing import (
     table_name_of,
 )
 
-REPORT_SCHEMA = "table_name string, object_key string, rows bigint, columns bigint"
 FOLDER_REPORT_SCHEMA = (
     "table_name string, column_position bigint, column_name string, type string, rows bigint, filled bigint")
 STAGED_SCHEMA = "object_key string, header array<string>, records array<array<string>>, table_name string"
+LAYOUT_SCHEMA = f"{STAGED_SCHEMA}, names array<string>, types array<string>, forms array<string>, layout string"
+#: The folder of a layout's example of a table without rows.
+NO_ROWS = "no-rows"
 
 
 class TableNameCollision(ValueError):
@@ -112,11 +113,11 @@ def stage_records(
     """Parse CSV objects once, apply null tokens, and store them at ``path``."""
     parsed = parse_csv_objects(objects)
     parsed.select(
-        table_name_of(F.col("object_key")).alias("table_name"),
         "object_key",
         "header",
         _null_tokens_in_records(F.col("records"), null_tokens).alias("records"),
-    ).write.mode("overwrite").partitionBy("table_name").parquet(path)
+        table_name_of(F.col("object_key")).alias("table_name"),
+    ).write.mode("overwrite").parquet(path)
     return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
@@ -129,8 +130,7 @@ def legacy_column_types(cells: DataFrame, detected: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     present = value.isNotNull()
-    stats = cells.groupBy("object_key", "column_position").agg(
-        F.first("column_name").alias("column_name"),
+    stats = cells.groupBy("object_key", "column_position", "column_name").agg(
         F.count_if(F.col("record_number") > 0).alias("cells"),
         F.count_if(present).alias("values"),
         F.count_if(present & value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()).alias("ints"),
@@ -162,36 +162,88 @@ def _datetime_form(value) -> F.Column:
     )
 
 
-def _first_forms(cells: DataFrame, plan_rows: list) -> dict[tuple[str, int], str | None]:
-    """Form of the first non-null value of each legacy timestamp column."""
-    wanted = {(r.object_key, r.column_position) for r in plan_rows if r.type == "timestamp"}
-    if not wanted:
-        return {}
-    firsts = (
-        cells.where(F.col("value").isNotNull())
-        .groupBy("object_key", "column_position")
-        .agg(F.min_by("value", "record_number").alias("first_value"))
-        .select("object_key", "column_position", _datetime_form(F.col("first_value")).alias("form"))
-        .collect()
-    )
-    return {
-        (r.object_key, r.column_position): r.form
-        for r in firsts
-        if (r.object_key, r.column_position) in wanted
-    }
+def first_forms(cells: DataFrame) -> DataFrame:
+    """``form`` of the first non-null value of each column."""
+    first = F.min_by("value", "record_number")
+    return cells.where(F.col("value").isNotNull()).groupBy("object_key", "column_position").agg(
+        _datetime_form(first).alias("form"))
 
 
-def _column_expr(plan: ColumnPlan, legacy_form: str | None, legacy: bool):
+def _column_expr(plan: ColumnPlan, legacy_form: Column | None = None) -> Column:
     cell = F.get(F.col("record"), F.lit(plan.position - 1))
-    if plan.type == "timestamp" and legacy:
+    if plan.type == "timestamp" and legacy_form is not None:
         # The earlier loader took one format from the first value; other forms were lost.
-        value = F.when(_datetime_form(cell) == F.lit(legacy_form), parse_wall_clock(cell))
+        value = F.when(_datetime_form(cell) == legacy_form, parse_wall_clock(cell))
     else:
         value = typed_value(cell, plan.type)
     spark_type = {"timestamp": "timestamp_ntz"}.get(plan.type, plan.type)
     return value.cast(spark_type)
 
 
+def table_key(table_name: Column) -> Column:
+    """Stands for a table name in a path while tables are written; needs no escaping."""
+    return F.md5(table_name)
+
+
+def store_by_layout(staged: DataFrame, types: DataFrame, path: str) -> DataFrame:
+    """The staged objects with the ``names``, ``types`` and ``forms`` of their columns, stored
+    apart by ``layout``.  Objects without a header are left out."""
+    column = F.struct("column_position", "column_name", "type", "form")
+    columns = types.groupBy("object_key").agg(F.array_sort(F.collect_list(column)).alias("columns")).select(
+        "object_key", *(F.col(f"columns.{field}").alias(name) for field, name in (
+            ("column_name", "names"), ("type", "types"), ("form", "forms"))))
+    staged.join(columns, "object_key").withColumn(
+        "layout", F.md5(F.to_json(F.struct("names", "types")))).write.partitionBy("layout").parquet(path)
+    return staged.sparkSession.read.schema(LAYOUT_SCHEMA).parquet(path)
+
+
+def write_layout(objects: DataFrame, names: list[str], types: list[str], path: str, legacy_types: bool) -> str:
+    """Write the tables of objects that share one layout below ``path``, all in one job.
+
+    Returns the column that tells them apart; a table lies in ``<path>/<column>=<table_key>``.
+    Tables without rows have no folder; ``<path>/no-rows`` is an example of them.
+    """
+    plans = [ColumnPlan(i, name, kind)
+             for i, (name, kind) in enumerate(zip(distinct_names(names), types, strict=True), 1)]
+    taken = {plan.name.lower() for plan in plans}
+    table = next(name for name in ("table" + "_" * i for i in range(len(taken) + 1)) if name not in taken)
+    # A fixed number: small tables are few bytes but many files, which one task would write alone.
+    partitions = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = objects.repartition(partitions, "table_name").select(
+        table_key(F.col("table_name")).alias("key"), "forms", F.posexplode("records").alias("number", "record"))
+    forms = [F.get("forms", F.lit(plan.position - 1)) if legacy_types else None for plan in plans]
+    typed = records.sortWithinPartitions("key", "number").select(
+        F.col("key").alias(table),
+        *(_column_expr(plan, form).alias(plan.name) for plan, form in zip(plans, forms, strict=True)))
+    typed.write.partitionBy(table).parquet(path)
+    typed.drop(table).limit(0).write.parquet(f"{path}/{NO_ROWS}")
+    return table
+
+
+def put_table(spark: SparkSession, source: str, target: str, copy: bool) -> None:
+    """Make the table at ``source`` the table at ``target``, in place of an earlier one."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    old, new = hadoop.Path(target), hadoop.Path(source)
+    files = new.getFileSystem(conf)
+    if files.exists(old):
+        # An overwrite without rows drops the earlier files and writes none.
+        spark.createDataFrame([], "part int, value int").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("part").parquet(target)
+    elif copy:
+        files.mkdirs(old)
+    else:
+        _done(files.rename(new, old), target)
+        return
+    for file in files.listStatus(new):
+        path, place = file.getPath(), hadoop.Path(old, file.getPath().getName())
+        _done(hadoop.FileUtil.copy(files, path, files, place, False, conf) if copy else files.rename(path, place), target)
+
+
+def _done(success: bool, target: str) -> None:
+    if not success:
+        raise OSError(f"the table {target} could not be put in place")
+
+
 def load_raw_files(
     spark: SparkSession,
     landing: DataFrame,
@@ -215,38 +267,35 @@ def load_raw_files(
     staged = stage_records(spark, csv_objects(landing, prefix), staged_path, null_tokens)
     cells = cells_of(staged, with_header=True)
     detected = detect_datetime_columns(cells)
-    types = legacy_column_types(cells, detected) if legacy_types else infer_column_types(cells, detected)
-    plan_rows = types.collect()
-    forms = _first_forms(cells, plan_rows) if legacy_types else {}
-    sizes = {
-        r.object_key: (r.table_name, r.rows, r.columns)
-        for r in staged.where(F.size("header") > 0).select(
-            "object_key",
-            "table_name",
-            F.size("records").cast("bigint").alias("rows"),
-            F.size("header").cast("bigint").alias("columns"),
-        ).collect()
-    }
-    plans: dict[str, list[ColumnPlan]] = {}
-    for r in plan_rows:
-        plans.setdefault(r.object_key, []).append(ColumnPlan(r.column_position, r.column_name, r.type))
-
-    def write_one(object_key: str) -> tuple[str, str, int, int]:
-        table_name, rows, columns = sizes[object_key]
-        columns_plan = sorted(plans[object_key], key=lambda p: p.position)
-        records = staged.where(
-            (F.col("table_name") == table_name) & (F.col("object_key") == object_key)
-        ).select(F.explode("records").alias("record"))
-        table = records.select(*(
-            _column_expr(p, forms.get((object_key, p.position)), legacy_types).alias(name)
-            for p, name in zip(columns_plan, distinct_names([p.name for p in columns_plan]), strict=True)
-        ))
-        table.write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/{table_name}")
-        return table_name, object_key, rows, columns
-
+    if legacy_types:
+        types = legacy_column_types(cells, detected).join(
+            first_forms(cells), ["object_key", "column_position"], "left")
+    else:
+        types = infer_column_types(cells, detected).withColumn("form", F.lit(None).cast("string"))
+    objects = store_by_layout(staged, types, fresh_folder(spark, "csv-layouts"))
+    layouts = objects.select("layout", "names", "types").distinct().collect()
+    report = objects.select(
+        "table_name", "object_key", F.size("records").cast("bigint").alias("rows"),
+        F.size("header").cast("bigint").alias("columns"))
+
+    # In the warehouse, so that finished tables are moved and not copied.
+    target = warehouse.rstrip("/")
+    loading = f"{target}/_loading-{uuid.uuid4().hex[:12]}"
+    tables = objects.select("layout", "table_name", table_key(F.col("table_name")).alias("key"),
+                            F.size("records").alias("rows")).collect()
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        report = list(pool.map(write_one, sorted(sizes)))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        key_columns = dict(pool.map(lambda row: (row.layout, write_layout(
+            objects.where(F.col("layout") == row.layout), row.names, row.types, f"{loading}/{row.layout}",
+            legacy_types)), layouts))
+
+        def publish(row: Row) -> None:
+            name = f"{key_columns[row.layout]}={row.key}" if row.rows else NO_ROWS
+            put_table(spark, f"{loading}/{row.layout}/{name}", f"{target}/{row.table_name}", copy=not row.rows)
+
+        list(pool.map(publish, tables))
+    path = spark._jvm.org.apache.hadoop.fs.Path(loading)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return report
 
 
 def load_csv_folder(
@@ -295,7 +344,7 @@ def load_csv_folder(
         plans = [ColumnPlan(i, name, types.get((table_name, i), "string")) for i, name in enumerate(unique, 1)]
         target = f"{warehouse.rstrip('/')}/{table_name}"
         data.where(F.col("table_name") == table_name).select(
-            *(_column_expr(plan, None, False).alias(plan.name) for plan in plans)
+            *(_column_expr(plan).alias(plan.name) for plan in plans)
         ).write.mode("overwrite").parquet(target)
         loaded = spark.read.parquet(target).toDF(*(f"c{plan.position}" for plan in plans))
         rows, *filled = loaded.agg(F.count(F.lit(1)), *(F.count(name) for name in loaded.columns)).first()

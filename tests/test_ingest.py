@@ -153,6 +153,23 @@ def test_load_writes_typed_tables_and_replaces_them(spark):
     assert [tuple(r) for r in table.collect()] == [("s9", True)]
 
 
+def test_many_objects_take_no_more_spark_jobs_than_few(spark):
+    tracker, warehouse = spark.sparkContext.statusTracker(), fresh_folder(spark, "test-warehouse")
+
+    def jobs_to_load(n):
+        before = max(tracker.getJobIdsForGroup(None), default=0)
+        exports = [(f"t{i}.csv", f"id,table\n{i},x\n{i + 1},y\n" if i % 5 else "id,table\n") for i in range(n)]
+        assert load_raw_files(spark, objects(spark, *exports), warehouse).count() == n
+        return max(tracker.getJobIdsForGroup(None)) - before
+
+    few = jobs_to_load(6)
+    warehouse = fresh_folder(spark, "test-warehouse")
+    assert jobs_to_load(60) < few + 20
+    assert sorted(os.listdir(warehouse)) == sorted(f"t{i}" for i in range(60))
+    assert [tuple(r) for r in spark.read.parquet(f"{warehouse}/t7").collect()] == [(7, "x"), (8, "y")]
+    assert spark.read.parquet(f"{warehouse}/t5").dtypes == [("id", "string"), ("table", "string")]
+
+
 def test_colliding_names_fail_before_writing(spark):
     warehouse = fresh_folder(spark, "test-warehouse")
     with pytest.raises(TableNameCollision):
