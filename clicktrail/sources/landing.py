@@ -8,8 +8,7 @@ source.)
 A CSV object is one whose key starts with the prefix and ends in lower-case ``.csv``; its
 table name is the key's last ``/`` segment with every ``.csv`` removed, lower-cased.
 
-Bodies are split into records by Python's ``csv`` module inside a vectorised pandas UDF,
-one object per row: quoted cells may hold commas, line breaks and doubled quotes, which
+Bodies are split into records by Python's ``csv`` module inside a UDF, one object per row: quoted cells may hold commas, line breaks and doubled quotes, which
 no line-oriented splitter gets right, and one object is bounded by its file size.  All
 later steps (null tokens, datetime detection, typing) are Spark expressions over the
 resulting cells.
@@ -22,7 +21,6 @@ import io
 import re
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,14 +73,10 @@ def split_records(body: str | None) -> list[list[str]] | None:
     return [[cell.replace(stand_in, "\r") for cell in record] for record in reader if record]
 
 
-@F.pandas_udf(ArrayType(ArrayType(StringType())))
-def _records_of(bodies: pd.Series) -> pd.Series:
-    return bodies.map(split_records)
-
-
-#: Records of each CSV body (header first); empty lines are skipped.  Marked so that Spark
-#: never evaluates it twice for one body.
-split_csv_records = _records_of.asNondeterministic()
+#: Records of each CSV body (header first); empty lines are skipped.  A plain UDF gets a hundred
+#: bodies at a time, where an Arrow batch of whole files could fill a worker's memory.  Marked so
+#: that Spark never evaluates it twice for one body.
+split_csv_records = F.udf(split_records, ArrayType(ArrayType(StringType())), useArrow=False).asNondeterministic()
 
 
 def parse_csv_objects(objects: DataFrame) -> DataFrame:

@@ -210,3 +210,10 @@ def test_legacy_types_follow_the_earlier_loader(spark):
     assert table.dtypes == [("gappy", "double"), ("bools", "string"), ("at", "timestamp_ntz")]
     # The first value's form wins: the US-form value is lost, as it was before.
     assert table.where(F.col("at").isNull()).count() == 1
+
+
+def test_whole_files_reach_the_parser_in_small_batches(spark):
+    """An Arrow batch would hold thousands of files at once."""
+    cells = landing.read_csv_objects(objects(spark, ("t.csv", "x\n1")))
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
