@@ -28,12 +28,11 @@ def one_row_per_event(log: DataFrame, id_column: str) -> DataFrame:
     # NULLs leave no trace in a hash, so which columns are NULL is hashed too.
     content = F.xxhash64(*log.columns, *(F.col(c).isNull() for c in log.columns))
     rows = log.select(F.col(id_column).alias("event_id"), F.struct(*log.columns).alias("row"), content.alias("version"))
-    versions = rows.where(F.col("event_id").isNotNull()).groupBy("event_id", "version").agg(
-        F.first("row").alias("row"), F.count(F.lit(1)).alias("copies"))
-    # The struct around the time lets rows without one take part, as the earliest.
-    return versions.groupBy("event_id").agg(
+    # One grouping, so whole rows are shuffled once; only the hashes of an event's versions are
+    # gathered.  The struct around the time lets rows without one take part, as the earliest.
+    return rows.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
         F.max_by("row", F.struct("row.datetime", "version")).alias("row"),
-        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
+        F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("version")).cast("long").alias("versions"))
 
 
 def deduplicate_logs(spark: SparkSession, logs: RawLogs, target: str) -> DataFrame:

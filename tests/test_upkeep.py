@@ -78,3 +78,9 @@ def test_erasure_can_be_repeated_after_a_stop(spark, odd, monkeypatch):
         assert rows_of(read_table(spark, target, name)) == expected
         assert report[name] == (log.count() - expected.total(), expected.total())
     assert report["search_keywords"][0] and report["custom_event_log"][0]
+
+
+def test_whole_events_are_shuffled_once(spark):
+    log = spark.createDataFrame([("c1", None, "x")], "clickId string, datetime timestamp_ntz, userId string")
+    plan = upkeep.one_row_per_event(log, "clickId")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
