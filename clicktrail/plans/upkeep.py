@@ -61,8 +61,12 @@ def erase_users(spark: SparkSession, logs: RawLogs, users: DataFrame, target: st
     clicks, keywords and groups, and custom events that followed it, whoever caused them.  Ids
     are compared as exact text.  Returns ``table_name, erased, kept`` for each log.
     """
-    listed = users.where(F.col("user_id").isNotNull()).select(
-        F.col("user_id").alias("erased_user"), F.lit(True).alias("by_user")).distinct()
+    # Stored, so that Spark knows the size of the list: it sends a list of a few MB to all tasks
+    # and does not shuffle the logs by user.
+    requests = fresh_folder(spark, "erased-users")
+    users.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("erased_user")).distinct().write.parquet(
+        requests)
+    listed = spark.read.parquet(requests).withColumn("by_user", F.lit(True))
     # The ids are stored once; four of the logs are compared with them.
     folder = fresh_folder(spark, "erased-searches")
     logs.searches.join(listed, F.col("userId") == F.col("erased_user"), "left_semi").where(

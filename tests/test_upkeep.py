@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators.staging import ID_COLUMNS
 from clicktrail.plans import upkeep
 from clicktrail.session import fresh_folder
-from clicktrail.sources.logs import read_logs, read_table
+from clicktrail.sources.logs import RawLogs, read_logs, read_table
 
 
 def rows_of(table):
@@ -84,3 +84,30 @@ def test_whole_events_are_shuffled_once(spark):
     log = spark.createDataFrame([("c1", None, "x")], "clickId string, datetime timestamp_ntz, userId string")
     plan = upkeep.one_row_per_event(log, "clickId")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_logs_are_not_shuffled_by_user(spark, monkeypatch):
+    def log(columns, *rows):
+        return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns.split()))
+
+    logs = RawLogs(
+        log("id userId", ("s1", "ann"), ("s2", "bob")), log("clickId searchId userId", ("c1", "s1", "bob"), ("c2", "s2", "bob")),
+        log("customEventId lastSearchId userId", ("e1", None, "ann"), ("e2", None, None)),
+        log("searchId keyword", ("s1", "x"), (None, "x")), log("searchId groupName", ("s2", "x")))
+    # As many users as a list that Spark cannot size before it runs.
+    asked = spark.range(20_000).select(F.concat(F.lit("user"), "id").alias("user_id")).unionByName(
+        spark.createDataFrame([("ann",), ("ann",)], "user_id string"))
+    joined, join = [], upkeep.left_join_skipping_null_keys
+
+    def noted(left, right, left_key, right_key):
+        found = join(left, right, left_key, right_key)
+        if left_key == "userId":
+            joined.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(upkeep, "left_join_skipping_null_keys", noted)
+    report = upkeep.erase_users(spark, logs, asked, fresh_folder(spark, "erased")).collect()
+    assert [tuple(r) for r in report] == [
+        ("search_log", 1, 1), ("click_log", 1, 1), ("custom_event_log", 1, 1), ("search_keywords", 1, 1), ("search_groups", 0, 1)]
+    assert len(joined) == 3
+    assert all("BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan for plan in joined)
