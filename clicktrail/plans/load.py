@@ -50,6 +50,9 @@ STAGED_SCHEMA = "object_key string, header array<string>, records array<array<st
 LAYOUT_SCHEMA = f"{STAGED_SCHEMA}, names array<string>, types array<string>, forms array<string>, layout string"
 #: The folder of a layout's example of a table without rows.
 NO_ROWS = "no-rows"
+#: On a local disk Hadoop starts a process for each folder and file that it makes, which takes longer
+#: than a small table.  Without checksum files these are two for a table, not three.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class TableNameCollision(ValueError):
@@ -110,8 +113,12 @@ def _null_tokens_in_records(records, tokens):
 def stage_records(
     spark: SparkSession, objects: DataFrame, path: str, null_tokens=DEFAULT_NULL_TOKENS
 ) -> DataFrame:
-    """Parse CSV objects once, apply null tokens, and store them at ``path``."""
-    parsed = parse_csv_objects(objects)
+    """Parse CSV objects once, apply null tokens, and store them at ``path``.
+
+    The objects are dealt out first: many small ones may lie in one file, which one task would
+    parse alone, and the steps that read the records would have no more tasks either.
+    """
+    parsed = parse_csv_objects(objects.repartition("object_key"))
     parsed.select(
         "object_key",
         "header",
@@ -215,7 +222,7 @@ def write_layout(objects: DataFrame, names: list[str], types: list[str], path: s
     typed = records.sortWithinPartitions("key", "number").select(
         F.col("key").alias(table),
         *(_column_expr(plan, form).alias(plan.name) for plan, form in zip(plans, forms, strict=True)))
-    typed.write.partitionBy(table).parquet(path)
+    typed.write.options(**NO_CHECKSUM_FILES).partitionBy(table).parquet(path)
     typed.drop(table).limit(0).write.parquet(f"{path}/{NO_ROWS}")
     return table
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators import ingest
-from clicktrail.plans.load import MissingTableName, TableNameCollision, load_raw_files
+from clicktrail.plans.load import MissingTableName, TableNameCollision, load_raw_files, stage_records
 from clicktrail.session import fresh_folder
 from clicktrail.sources import landing
 from clicktrail.sources.logs import read_table
@@ -170,6 +170,22 @@ def test_many_objects_take_no_more_spark_jobs_than_few(spark):
     assert spark.read.parquet(f"{warehouse}/t5").dtypes == [("id", "string"), ("table", "string")]
 
 
+def test_objects_from_one_file_are_parsed_by_several_tasks(spark):
+    landed = fresh_folder(spark, "test-landing")
+    # Made-up cells that hardly compress.
+    exports = [(f"t{i}.csv", "x\n" + os.urandom(250_000).hex() + "\n") for i in range(16)]
+    objects(spark, *exports).coalesce(1).write.parquet(landed)
+    staged = stage_records(spark, spark.read.parquet(landed), fresh_folder(spark, "test-records"))
+    assert staged.count() == 16 and staged.select("_metadata.file_path").distinct().count() > 1
+
+
+def test_tables_have_no_checksum_files(spark):
+    warehouse = fresh_folder(spark, "test-warehouse")
+    load_raw_files(spark, objects(spark, ("t.csv", "x\n1\n")), warehouse)
+    files = os.listdir(f"{warehouse}/t")
+    assert files and not [name for name in files if name.endswith(".crc")]
+
+
 def test_colliding_names_fail_before_writing(spark):
     warehouse = fresh_folder(spark, "test-warehouse")
     with pytest.raises(TableNameCollision):
