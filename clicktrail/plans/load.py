@@ -215,7 +215,9 @@ def write_layout(objects: DataFrame, names: list[str], types: list[str], path: s
     taken = {plan.name.lower() for plan in plans}
     table = next(name for name in ("table" + "_" * i for i in range(len(taken) + 1)) if name not in taken)
     # A fixed number: small tables are few bytes but many files, which one task would write alone.
-    partitions = int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Many more tasks than cores would only add folders, one for each task.
+    spark = objects.sparkSession
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
     records = objects.repartition(partitions, "table_name").select(
         table_key(F.col("table_name")).alias("key"), "forms", F.posexplode("records").alias("number", "record"))
     forms = [F.get("forms", F.lit(plan.position - 1)) if legacy_types else None for plan in plans]

@@ -179,6 +179,19 @@ def test_objects_from_one_file_are_parsed_by_several_tasks(spark):
     assert staged.count() == 16 and staged.select("_metadata.file_path").distinct().count() > 1
 
 
+def test_few_tables_are_not_written_by_many_tasks(spark):
+    tracker, before = spark.sparkContext.statusTracker(), spark.conf.get("spark.sql.shuffle.partitions")
+    earlier = set(tracker.getJobIdsForGroup(None))
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        load_raw_files(spark, objects(spark, ("t.csv", "x\n1\n")), fresh_folder(spark, "test-warehouse"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stages = [stage for job in set(tracker.getJobIdsForGroup(None)) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < 1000
+
+
 def test_tables_have_no_checksum_files(spark):
     warehouse = fresh_folder(spark, "test-warehouse")
     load_raw_files(spark, objects(spark, ("t.csv", "x\n1\n")), warehouse)
