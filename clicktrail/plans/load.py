@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.ingest import (
     DEFAULT_NULL_TOKENS,
+    DETECTION_SAMPLE,
     detect_datetime_columns,
     infer_column_types,
     parse_wall_clock,
     typed_value,
 )
 from clicktrail.session import fresh_folder
-from clicktrail.sources.csv_files import read_csv_records, with_tables
+from clicktrail.sources.csv_files import read_csv_records
 from clicktrail.sources.landing import (
     cells_of,
     colliding_table_names,
@@ -318,17 +319,9 @@ def load_csv_folder(
     Returns one row per table and column: ``table_name, column_position, column_name, type, rows,
     filled`` (the column's values that are not NULL once loaded).  Empty files load nothing.
     """
-    stored = fresh_folder(spark, "csv-tables")
     is_header = (F.col("block") == 0) & (F.col("place") == 0)
-    cells = F.transform("cells", lambda v: F.when(~v.isin(*null_tokens), v))
-    with_tables(read_csv_records(spark, folder)).select(
-        "source", "table_name", is_header.alias("is_header"), F.struct("file", "block", "place").alias("number"),
-        F.when(is_header, F.col("cells")).otherwise(cells).alias("record"),
-    ).write.partitionBy("table_name").parquet(stored)
-    schema = ("source string, is_header boolean, number struct<file string, block bigint, place bigint>, "
-              "record array<string>, table_name string")
-    records = spark.read.schema(schema).parquet(stored)
-    headers = records.where("is_header")
+    records = read_csv_records(spark, folder, null_tokens, DETECTION_SAMPLE)
+    headers = records.where(is_header).withColumnRenamed("cells", "record")
     check_table_names(spark, headers.select(F.col("source").alias("path"), "table_name").distinct())
     # One row for each table, unless its parts differ.
     columns: dict[str, list[str]] = {}
@@ -337,15 +330,23 @@ def load_csv_folder(
             raise DifferentHeaders(f"the parts of {row['table_name']!r} have different headers")
         columns[row["table_name"]] = row["record"]
 
-    data = records.where("not is_header")
-    # Cells beyond the header are typed too, but no column of the table asks for them.
-    values = data.select(
-        F.col("table_name").alias("object_key"), F.col("number").alias("record_number"),
-        F.posexplode("record").alias("index", "value"),
-    ).select("object_key", "record_number", (F.col("index") + 1).alias("column_position"),
-             F.lit("").alias("column_name"), "value").where(F.col("value").isNotNull())
+    def present(cells: str) -> Column:
+        return F.transform(cells, lambda v: F.when(~v.isin(*null_tokens), v))
+
+    data = records.where(~is_header).withColumn("record", present("cells"))
+
+    def values(cells: str) -> DataFrame:
+        # Cells beyond the header are typed too, but no column of the table asks for them.
+        return records.where(~is_header).select(
+            F.col("table_name").alias("object_key"), F.struct("file", "block", "place").alias("record_number"),
+            F.posexplode(present(cells)).alias("index", "value"),
+        ).select("object_key", "record_number", (F.col("index") + 1).alias("column_position"),
+                 F.lit("").alias("column_name"), "value").where(F.col("value").isNotNull())
+
+    # Datetimes show in the first values, so that the others need not be sorted.
+    detected = detect_datetime_columns(values("first"))
     types = {(row["object_key"], row["column_position"]): row["type"]
-             for row in infer_column_types(values, detect_datetime_columns(values)).collect()}
+             for row in infer_column_types(values("cells"), detected).collect()}
 
     report = []
     for table_name, header in sorted(columns.items()):
@@ -354,7 +355,7 @@ def load_csv_folder(
         target = f"{warehouse.rstrip('/')}/{table_name}"
         data.where(F.col("table_name") == table_name).select(
             *(_column_expr(plan).alias(plan.name) for plan in plans)
-        ).write.mode("overwrite").parquet(target)
+        ).write.mode("overwrite").option("compression", "zstd").parquet(target)
         loaded = spark.read.parquet(target).toDF(*(f"c{plan.position}" for plan in plans))
         rows, *filled = loaded.agg(F.count(F.lit(1)), *(F.count(name) for name in loaded.columns)).first()
         report += [(table_name, plan.position, plan.name, plan.type, rows, count)

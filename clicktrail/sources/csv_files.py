@@ -9,7 +9,7 @@ next block leaves a piece in each; the few pieces are put together afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,7 +23,8 @@ from clicktrail.session import fresh_folder
 from clicktrail.sources.landing import split_csv_records, split_records, table_name_of
 
 RECORD_SCHEMA = "file string, block bigint, place bigint, cells array<string>"
-PIECE_SCHEMA = f"{RECORD_SCHEMA}, piece string, opens boolean"
+RECORD_COLUMNS = ["file", "block", "place", "cells", "first", "source", "table_name"]
+PIECE_SCHEMA = f"{RECORD_SCHEMA}, piece string, opens boolean, first array<string>"
 #: Characters that are parsed and handed back at once, about.
 PORTION = 4_000_000
 BYTE_ORDER_MARK = "﻿"
@@ -80,13 +81,38 @@ def cut_block(lines: Iterable[str], inside: bool) -> Iterator[tuple[int, list[st
         yield place, None, "\n".join(pending[whole:]), True
 
 
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file, block, place, cells`` of every record, headers included, of all ``.csv`` files
-    under ``folder``; ``block, place`` is the order within a file.
-
-    Quotes stand around whole cells and are doubled inside them.  Cells may hold commas and line
-    breaks; empty lines are skipped, and so is a byte-order mark.  The records are stored.
+def first_values(absent: Collection[str], most: int) -> Callable[[list[str]], list[str | None] | None]:
+    """Called with one record after the other, returns the cells that are among the first ``most``
+    values of their column, with None for all others, or None if there are none."""
+    found: list[int] = []
+    unfilled: list[int] = []
+
+    def pick(cells: list[str]) -> list[str | None] | None:
+        nonlocal unfilled
+        if len(cells) > len(found):
+            unfilled += range(len(found), len(cells))
+            found.extend([0] * (len(cells) - len(found)))
+        picked = {i for i in unfilled if i < len(cells) and cells[i] not in absent}
+        if not picked:
+            return None
+        for i in picked:
+            found[i] += 1
+        unfilled = [i for i in unfilled if found[i] < most]
+        return [cell if i in picked else None for i, cell in enumerate(cells)]
+
+    return pick
+
+
+def read_csv_records(spark: SparkSession, folder: str, absent: Collection[str], most: int) -> DataFrame:
+    """``file, block, place, cells, first, source, table_name`` of every record, headers included,
+    of all ``.csv`` files under ``folder``; ``block, place`` is the order within a file.
+
+    ``first`` has the cells that may be among the first ``most`` values of their column that are
+    not ``absent``, and NULL for others.  Quotes stand around whole cells and are doubled inside
+    them.  Cells may hold commas and line breaks; empty lines are skipped, and so is a byte-order
+    mark.  The records are stored once, apart by table.
     """
+    absent = frozenset(absent)
     lines = csv_lines(spark, folder)
     inside = blocks_inside_a_cell(lines)
     schema = StructType.fromDDL(PIECE_SCHEMA)
@@ -101,8 +127,10 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
                 for row in zip(*[column.to_pylist() for column in batch.columns], strict=True))
         out, size = [], 0
         for (file, block), group in groupby(rows, key=itemgetter(0, 1)):
+            pick = first_values(absent, most)
             for found in cut_block(without_mark((line for _, _, line in group), block), (file, block) in inside):
-                out.append((file, block, *found))
+                is_data = found[1] and (block or found[0])
+                out.append((file, block, *found, pick(found[1]) if is_data else None))
                 size += sum(len(cell) for cell in found[1] or [found[2]])
                 if size > PORTION:
                     yield _batch(out, arrow)
@@ -111,9 +139,10 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
             yield _batch(out, arrow)
 
     stored = fresh_folder(spark, "csv-records")
-    lines.mapInArrow(parse, schema).write.parquet(stored)
-    found = spark.read.schema(schema).parquet(stored)
-    return found.where("piece is null").select("file", "block", "place", "cells").unionByName(_joined(found))
+    with_tables(lines.mapInArrow(parse, schema)).write.option("compression", "zstd").partitionBy(
+        "table_name").parquet(stored)
+    found = spark.read.schema(f"{PIECE_SCHEMA}, source string, table_name string").parquet(stored)
+    return found.where("piece is null").select(*RECORD_COLUMNS).unionByName(_joined(found))
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -127,11 +156,14 @@ def _joined(found: DataFrame) -> DataFrame:
     pieces = found.where("piece is not null").withColumn(
         "record", F.sum(F.col("opens").cast("int")).over(in_order))
     part = F.struct("block", "place", "piece")
-    whole = pieces.groupBy("file", "record").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    whole = pieces.groupBy("file", "source", "table_name", "record").agg(
+        F.array_sort(F.collect_list(part)).alias("parts"))
     text = F.concat(F.array_join(F.transform("parts", lambda p: p["piece"]), "\n"), F.lit("\n"))
-    return whole.select("file", F.col("parts")[0]["block"].alias("block"), F.col("parts")[0]["place"].alias("place"),
+    start = F.col("parts")[0]
+    return whole.select("file", "source", "table_name", start["block"].alias("block"), start["place"].alias("place"),
                         split_csv_records(text).alias("records")).select(
-        "file", "block", "place", F.explode("records").alias("cells"))
+        "file", "block", "place", "source", "table_name", F.explode("records").alias("cells")).withColumn(
+        "first", F.col("cells"))
 
 
 def table_source(file: Column) -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import pathlib
 import random
 
 import pytest
 
 from clicktrail.plans.load import DifferentHeaders, TableNameCollision, load_csv_folder
-from clicktrail.session import fresh_folder
+from clicktrail.session import checkpoint_root, fresh_folder, local_path
 from clicktrail.sources.csv_files import csv_lines
 
 
@@ -48,6 +49,26 @@ def test_no_record_is_lost_or_split_at_a_block_border(spark, small_blocks, tmp_p
     assert sorted(map(tuple, loaded)) == [(int(i), a, b) for i, a, b in rows]
 
 
+def test_datetimes_show_in_the_first_values_across_blocks(spark, small_blocks, tmp_path):
+    time = lambda i, most: "2025-03-03 10:00:00" if i < most else f"text {i}"
+    # Every other cell of the last two columns is missing, so their first 100 values are in 200 records.
+    rows = [[str(i), *("NA" if i % 2 else time(i // 2, most) for most in (81, 80))] for i in range(400)]
+    write_csv(tmp_path / "times.csv", [["id", "mostly", "too few"], *rows])
+    report = load_csv_folder(spark, str(tmp_path), fresh_folder(spark, "raw-tables")).collect()
+    assert [tuple(r)[2:] for r in report] == [
+        ("id", "bigint", 400, 400), ("mostly", "timestamp", 400, 81), ("too few", "string", 400, 200)]
+
+
+def test_records_are_stored_once_on_the_way(spark, tmp_path):
+    chance = random.Random(5)
+    write_csv(tmp_path / "in" / "codes.csv", [["code"], *([chance.randbytes(50).hex()] for _ in range(20_000))])
+    root = pathlib.Path(local_path(checkpoint_root(spark)))
+    stored = lambda: sum(file.stat().st_size for file in root.rglob("*.parquet"))
+    before = stored()
+    load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "tables"))
+    assert 0 < stored() - before < (tmp_path / "in" / "codes.csv").stat().st_size
+
+
 def test_parts_repeated_names_and_byte_order_marks(spark, tmp_path):
     header = ["﻿id", "at", "id", "ID"]
     write_csv(tmp_path / "events.csv" / "part-0.csv", [header, ["1", "2025-03-03 10:00:00.5", "NA", "x"]])
